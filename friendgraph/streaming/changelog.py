@@ -1,0 +1,51 @@
+"""Append-only change logs written by streaming micro-batches.
+
+Each micro-batch commits its changes as one folder ``batch=<id>`` under a log
+root, published whole (staging folder, then rename).  The batch id comes from
+Structured Streaming, which replays an unfinished batch with the same id and
+the same input after a restart; a batch folder that is already committed is
+left as it is, so replays neither lose nor repeat changes.
+
+Tables over a log are merge-on-read: the reader reduces all committed changes
+per key.  Writes stay proportional to a batch, never to the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from friendgraph.sources.tables import _filesystem, is_published, publish
+
+BATCH_COLUMN = "batch"
+
+
+def batch_path(log_root: str, batch_id: int) -> str:
+    return f"{log_root.rstrip('/')}/{BATCH_COLUMN}={batch_id:012d}"
+
+
+def commit_batch(changes: DataFrame, log_root: str, batch_id: int) -> str:
+    """Commit one micro-batch's changes (a no-op when the batch is already committed)."""
+    return publish(changes, batch_path(log_root, batch_id))
+
+
+def has_batches(spark: SparkSession, log_root: str) -> bool:
+    fs, root = _filesystem(spark, log_root)
+    if not fs.exists(root):
+        return False
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH_COLUMN}=") and is_published(spark, f"{log_root.rstrip('/')}/{name}"):
+            return True
+    return False
+
+
+def read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFrame:
+    """All committed changes with their ``batch`` id; empty when nothing is committed.
+
+    Folders of unfinished batches start with ``_`` and are skipped.
+    """
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), False)])
+    if not has_batches(spark, log_root):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(log_root)
