@@ -47,14 +47,16 @@ def _keep_listed_by_other(edges: DataFrame, candidates: DataFrame) -> DataFrame:
     return candidates.join(other_edges, ["other", "friend_id"], "left_semi")
 
 
-def shared_friends(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def shared_friends(edges: DataFrame, pairs: DataFrame | None = None,
+                   degrees: DataFrame | None = None) -> DataFrame:
     """One row ``(user_a, user_b, friend_id)`` per mutual friend of each pair.
 
     Only pairs whose two users list each other have mutual friends.  When
     ``pairs`` (columns ``user_a, user_b``) is given, the work is restricted to
-    those pairs.
+    those pairs.  ``degrees`` is :func:`pair_degrees` of ``edges`` when the
+    caller already has it, so one plan computes it once.
     """
-    mutual = _both_list(pair_degrees(edges))
+    mutual = _both_list(degrees if degrees is not None else pair_degrees(edges))
     if pairs is not None:
         mutual = mutual.join(pairs.select(*PAIR), PAIR, "left_semi")
     candidates = _expand_smaller_side(edges, mutual)
@@ -68,7 +70,7 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     neither lists the other have no row.
     """
     pairs = pair_degrees(edges)
-    lists = (shared_friends(edges)
+    lists = (shared_friends(edges, degrees=pairs)
              .groupBy(*PAIR)
              .agg(F.array_sort(F.collect_list("friend_id")).alias("ids")))
     return (pairs.select(*PAIR)
@@ -83,7 +85,7 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     form, so no list is ever built.
     """
     pairs = pair_degrees(edges)
-    counts = shared_friends(edges).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
+    counts = shared_friends(edges, degrees=pairs).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
     return (pairs.select(*PAIR)
             .join(counts, PAIR, "left")
             .select(*PAIR, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("mutual_count")))
