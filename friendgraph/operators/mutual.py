@@ -99,16 +99,17 @@ def pair_mutual_friends(edges: DataFrame, a: int, b: int) -> DataFrame:
     """
     lo, hi = (a, b) if a <= b else (b, a)
     two = edges.where(F.col("user_id").isin(lo, hi))
-    pair = pair_listings(two).where((F.col("user_a") == lo) & (F.col("user_b") == hi))
-    list_a = two.where(F.col("user_id") == lo).select("friend_id")
-    list_b = two.where(F.col("user_id") == hi).select("friend_id")
-    common = (list_a.join(list_b, "friend_id", "left_semi")
-              .groupBy(F.lit(lo).cast("long").alias("user_a"), F.lit(hi).cast("long").alias("user_b"))
-              .agg(F.array_sort(F.collect_list("friend_id")).alias("ids")))
+    by_friend = (two.groupBy("friend_id")
+                 .agg(F.max(F.col("user_id") == lo).alias("by_lo"),
+                      F.max(F.col("user_id") == hi).alias("by_hi")))
+    summary = by_friend.agg(
+        F.max((F.col("friend_id") == hi) & F.col("by_lo")).alias("a_lists_b"),
+        F.max((F.col("friend_id") == lo) & F.col("by_hi")).alias("b_lists_a"),
+        F.array_sort(F.collect_list(F.when(F.col("by_lo") & F.col("by_hi"), F.col("friend_id")))).alias("ids"))
     both = F.col("a_lists_b") & F.col("b_lists_a")
-    return (pair.join(common, PAIR, "left")
-            .select(*PAIR, F.when(both, F.coalesce(F.col("ids"), empty_ids())).otherwise(empty_ids())
-                    .alias("mutual_friends")))
+    return (summary.where(F.col("a_lists_b") | F.col("b_lists_a"))
+            .select(F.lit(lo).cast("long").alias("user_a"), F.lit(hi).cast("long").alias("user_b"),
+                    F.when(both, F.col("ids")).otherwise(empty_ids()).alias("mutual_friends")))
 
 
 def mutual_graph_edges(edges: DataFrame) -> DataFrame:
