@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from friendgraph.operators.skew import split_lookup_join
+
 
 def empty_ids():
     """An empty bigint array literal."""
@@ -104,11 +106,13 @@ def pair_degrees(edges: DataFrame) -> DataFrame:
 
     Columns: ``user_a, user_b, degree_a, degree_b``; a degree is null when that
     side does not list the other, so a pair listed both ways has two degrees.
-    Each edge carries its owner's degree into the pair grouping; the join that
-    attaches it has one row per key on the degree side, so a hub's hot key is
-    split by adaptive skew handling.
+    Each edge carries its owner's degree into the pair grouping.  A hub's
+    own edges share one join key, so the degrees of the users with the most
+    edges are broadcast to their edges instead of shuffling them
+    (:func:`friendgraph.operators.skew.split_lookup_join`).
     """
-    listed = edges.join(out_degrees(edges), "user_id")
+    degrees = out_degrees(edges)
+    listed = split_lookup_join(edges, degrees, "user_id")
     lo, hi = _pair_key(listed)
     return (listed.groupBy(lo, hi)
             .agg(F.max(F.when(F.col("user_id") < F.col("friend_id"), F.col("degree"))).alias("degree_a"),

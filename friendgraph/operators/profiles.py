@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.functions.columns import age_on, label
+from friendgraph.operators.skew import split_lookup_join
 
 CONTACT = ["first_name", "address", "city", "state"]
 
@@ -70,12 +71,12 @@ def friend_ages(edges: DataFrame, profiles: DataFrame, as_of: str | dt.date | No
     """Age of each listed friend whose profile has a birth date.
 
     Columns: ``user_id, friend_id, age``.  The friend need not list the user
-    back.  The join key ``friend_id`` is hot for a hub everybody lists; the
-    ages side has one row per key, which the adaptive skew-join rule splits.
+    back.  The join key ``friend_id`` is hot for a hub everybody lists, so
+    hot friends' ages are broadcast to their edges instead of shuffling them.
     """
     ages = (profiles.where(F.col("birth_date").isNotNull())
             .select(F.col("user_id").alias("friend_id"), age_on(F.col("birth_date"), as_of).alias("age")))
-    return edges.join(ages, "friend_id").select("user_id", "friend_id", "age")
+    return split_lookup_join(edges, ages, "friend_id").select("user_id", "friend_id", "age")
 
 
 def min_friend_age(ages: DataFrame) -> DataFrame:

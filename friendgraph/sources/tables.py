@@ -30,16 +30,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``data_dir`` with its declared columns.
+    """Read input table ``name`` from ``data_dir`` with its declared schema.
 
-    The declared columns are selected by name, so an input with extra
-    columns still reads, and a missing column fails at once.
+    Known inputs are read with the schema of :data:`INPUT_SCHEMAS` rather
+    than the one stored in the files, so a file whose columns drift fails at
+    the read instead of deep inside a job.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
     expected = INPUT_SCHEMAS.get(name)
-    if expected is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in expected.fields])
+    reader = spark.read if expected is None else spark.read.schema(expected)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def _filesystem(spark: SparkSession, path: str):
