@@ -123,16 +123,18 @@ def write_results(spark: SparkSession, data_dir: str, output: str | None = None)
 def mutual_friends_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mutual friends of every pair from the adjacency text, as ``pair_list`` lines in key-text order.
 
-    Returns the written lines read back with their ``position`` in key-text
-    order (``'10,2'`` before ``'9,3'``).
+    Returns the written lines read back with their ``position`` in the
+    written files, which is key-text order (``'10,2'`` before ``'9,3'``).
     """
     path = output or new_folder(spark, "mutual_friends")
     rows = mutual.mutual_friends(text_edges(spark, data_dir))
     key = F.concat_ws(",", F.col("user_a").cast("string"), F.col("user_b").cast("string"))
     text.write_results(rows.orderBy(key), path, "pair_list")
-    back = _read_back(spark, path)
-    placed = ranking.positions_by_text(back, F.substring_index(F.col("line"), "\t", 1))
-    return placed.select("user_a", "user_b", "line", "position")
+    back = text.read_ordered_lines(spark, path)
+    line_key = F.substring_index(F.col("line"), "\t", 1)
+    return back.select(F.substring_index(line_key, ",", 1).cast("long").alias("user_a"),
+                       F.substring_index(line_key, ",", -1).cast("long").alias("user_b"),
+                       "line", "position")
 
 
 def top_mutual_pairs_job(spark: SparkSession, data_dir: str, k: int = TOP_K,

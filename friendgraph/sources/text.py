@@ -20,40 +20,51 @@ and read back with :func:`read_results`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph import schemas
 from friendgraph.functions.columns import is_decimal, pair_key_text, parse_decimal
+from friendgraph.operators.ranking import positions_in_runs
 
 ON_ERROR = ("raise", "drop")
 LAYOUTS = ("pair_list", "pair_count", "pair_labels", "user_summary", "ranked_summary")
 PROFILE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.text(path)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_id"),
+                    F.col("value").alias("line")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as ``(file_name, line_no, line)`` rows.
 
     ``line_no`` is the 1-based line number within its file, so the rows carry
-    the same position information as a delivered line table.  Lines are
-    numbered inside each file split, and each split is offset by the line
-    counts of the earlier splits of its file, so no task ever numbers a whole
-    large file.
+    the same position information as a delivered line table.  The lines of a
+    file split get consecutive ids as they are read; each split is offset by
+    the line counts of the earlier splits of its file, so lines are numbered
+    without being shuffled.
+    """
+    numbered = positions_in_runs(_raw_lines(spark, path), ["file_name", "_block"], ["_block"],
+                                 within=["file_name"])
+    return numbered.select("file_name", F.col("position").alias("line_no"), "line")
+
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a folder written in order, with their 1-based ``position`` across its files.
+
+    Part files are taken in the order of the number in their name
+    (``part-00012-...``), which is the order of the partitions they were
+    written from, then by name.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq"),
-                   F.col("value").alias("line"))
-           .withColumn("_in_split", F.row_number().over(
-               Window.partitionBy("file_name", "_block").orderBy("_seq"))))
-    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
-    offsets = splits.select(
-        "file_name", "_block",
-        F.coalesce(F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block")
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (raw.join(offsets, ["file_name", "_block"])
-            .select("file_name", (F.col("_offset") + F.col("_in_split")).cast("long").alias("line_no"), "line"))
+    part_no = F.coalesce(F.regexp_extract(F.col("file_name"), r"part-(\d+)", 1).try_cast("long"), F.lit(0))
+    raw = _raw_lines(spark, path).withColumn("_part_no", part_no)
+    numbered = positions_in_runs(raw, ["_part_no", "file_name", "_block"], ["_part_no", "file_name", "_block"])
+    return numbered.select("line", "position")
 
 
 def split_fields(line: Column, sep: str) -> Column:
