@@ -81,7 +81,7 @@ def answer_pair_requests(requests: DataFrame, edges: DataFrame, profiles: DataFr
     users = (pairs.select(F.col("user_a").alias("user_id"))
              .unionByName(pairs.select(F.col("user_b").alias("user_id")))
              .distinct())
-    local_edges = edges.join(users, "user_id", "left_semi")
+    local_edges = split_lookup_join(edges, users, "user_id", how="left_semi")
     answers = collect_labels(label_friends(shared_friends(local_edges, pairs), profiles,
                                            hot_mutual_friends(local_edges)))
     keyed = requests.select("request_id", "user_a", "user_b",

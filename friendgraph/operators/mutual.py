@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import empty_ids, out_degrees, pair_degrees, pair_listings
+from friendgraph.operators.skew import split_lookup_join
 
 PAIR = ["user_a", "user_b"]
 
@@ -140,35 +141,34 @@ def _unit_hash(col: str) -> F.Column:
 def approx_mutual_counts(edges: DataFrame, sample_size: int = 128) -> DataFrame:
     """Estimated mutual-friend counts, with bounded work per pair.
 
-    A user with more than ``sample_size`` friends keeps only friends whose hash
-    falls below ``sample_size / degree``; the same hash is used for everyone,
-    so samples are coordinated.  For a pair, the mutual friends with hash below
-    the smaller of the two rates are in both samples, and their number divided
-    by that rate estimates the count without bias.  Pairs in which either user
-    has at most ``sample_size`` friends are counted exactly, pairs listed by one
-    side are 0, and each estimate is clamped to the smaller friend-set size.
-    Each pair costs at most about ``sample_size`` candidates, however large the
-    hubs are.
+    Each pair is expanded from its endpoint with fewer friends, as for exact
+    counts.  When that endpoint lists more than ``sample_size`` friends, only
+    the friends whose hash falls below ``sample_size / degree`` are expanded
+    (the same hash everywhere, so a user's sample is fixed), and each is
+    tested exactly against the other endpoint's full list; the hits divided
+    by the sampling rate estimate the count without bias.  So every pair
+    costs at most about ``sample_size`` candidates however large the hubs
+    are, pairs whose smaller side lists at most ``sample_size`` friends are
+    counted exactly, pairs listed by one side are 0, and each estimate is
+    clamped to the smaller friend-set size.
 
     Columns: ``user_a, user_b, mutual_count_estimate``.
     """
     k = float(sample_size)
     pairs = pair_degrees(edges)
     mutual = _both_list(pairs)
-    rate = F.least(F.lit(1.0), F.lit(k) / F.col("degree"))
-    sampled = (edges.join(out_degrees(edges), "user_id")
-               .withColumn("h", _unit_hash("friend_id"))
-               .where(F.col("h") < rate)
-               .select(F.col("user_id").alias("via"), "friend_id", "h"))
+    sampled = (split_lookup_join(edges, out_degrees(edges), "user_id")
+               .where(_unit_hash("friend_id") < F.least(F.lit(1.0), F.lit(k) / F.col("degree")))
+               .select(F.col("user_id").alias("via"), "friend_id"))
     via_first = F.col("degree_a") <= F.col("degree_b")
+    smaller = F.least("degree_a", "degree_b")
     oriented = mutual.select(
         *PAIR,
         F.when(via_first, F.col("user_a")).otherwise(F.col("user_b")).alias("via"),
         F.when(via_first, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
-        F.least("degree_a", "degree_b").alias("smaller_degree"),
-        F.least(F.lit(1.0), F.lit(k) / F.greatest("degree_a", "degree_b")).alias("rate"))
-    candidates = (oriented.join(sampled, "via")
-                  .where((F.col("friend_id") != F.col("other")) & (F.col("h") < F.col("rate"))))
+        smaller.alias("smaller_degree"),
+        F.least(F.lit(1.0), F.lit(k) / smaller).alias("rate"))
+    candidates = oriented.join(sampled, "via").where(F.col("friend_id") != F.col("other"))
     hits = (_keep_listed_by_other(edges, candidates)
             .groupBy(*PAIR)
             .agg(F.count(F.lit(1)).alias("hits"), F.first("rate").alias("rate"),

@@ -105,6 +105,12 @@ def test_approx_counts_are_exact_below_the_sample_size(spark):
     edges = graph.edges_from_links(links_df(spark, rows))
     got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges, 10_000).collect()}
     assert got == {k: float(len(v)) for k, v in expected.items()}
+    # The hub lists far more than 8 friends, but every pair has a small side, so all stay exact.
+    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges, 8).collect()}
+    sets, _ = brute_force(rows)
+    for pair, ids in expected.items():
+        if min(len(sets.get(pair[0], ())), len(sets.get(pair[1], ()))) <= 8:
+            assert got[pair] == float(len(ids))
 
 
 def test_approx_counts_stay_in_bounds_when_sampling(spark):
