@@ -30,6 +30,13 @@ from friendgraph.operators.ranking import positions_in_runs
 ON_ERROR = ("raise", "drop")
 LAYOUTS = ("pair_list", "pair_count", "pair_labels", "user_summary", "ranked_summary")
 PROFILE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Checks of an adjacency list text (trailing commas removed): its characters,
+# an entry that is empty after trimming, spaces inside an id, and an id long
+# enough to overflow a bigint.
+LIST_CHARS = r"^[0-9, ]*$"
+EMPTY_ENTRY = r"(^|,) *(,|$)"
+SPLIT_ID = r"[0-9] +[0-9]"
+LONG_ID = r"[0-9]{19}"
 
 
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +75,8 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """Split at every ``sep`` and drop empty fields at the end."""
-    return F.split(F.regexp_replace(line, f"{sep}+$", ""), sep, -1)
+    """Split at every ``sep`` (one character) and drop empty fields at the end."""
+    return F.split(F.rtrim(line, F.lit(sep)), sep, -1)
 
 
 def _is_blank(line: Column) -> Column:
@@ -102,22 +109,32 @@ def _check_on_error(on_error: str) -> None:
 # ---------------------------------------------------------------- adjacency
 
 def _adjacency_parts(lines: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("line"), "\t")
-    user_text = F.trim(F.get(F.col("_fields"), 0))
-    list_text = F.regexp_replace(F.coalesce(F.get(F.col("_fields"), 1), F.lit("")), ",+$", "")
-    entries = F.when(list_text == "", F.array().cast("array<string>")).otherwise(F.split(list_text, ",", -1))
-    trimmed = F.transform(F.col("_entries"), lambda e: F.trim(e))
+    """Each line with its ``reason`` (null when kept), ``user_id`` and ``friends``.
+
+    A line is split once into its user text and its list text, and the list
+    is checked with a few linear scans of the text rather than per entry, so
+    a hub's line of many thousand ids stays cheap even where the optimizer
+    repeats the checks in a filter.
+    """
+    fields = F.col("_fields")
+    list_text = F.col("_list")
+    # The cast trims the spaces the format allows around each id.
+    friends = F.when(list_text == "", F.array().cast("array<bigint>")).otherwise(
+        F.split(list_text, ",", -1).try_cast("array<bigint>"))
+    well_formed = (list_text == "") | (list_text.rlike(LIST_CHARS) & ~list_text.rlike(EMPTY_ENTRY)
+                                       & ~list_text.rlike(SPLIT_ID))
+    # Only an id of 19 or more digits can overflow a bigint; sort_array puts a failed cast's null first.
+    fits = F.when(list_text.rlike(LONG_ID), F.get(F.sort_array(F.col("friends")), 0).isNotNull()).otherwise(True)
     reason = (F.when(_is_blank(F.col("line")), F.lit("blank"))
-              .when(F.size(F.col("_fields")) != 2, F.lit("fields"))
-              .when(~(is_decimal(F.col("_user_text"))
-                      & F.forall(F.col("_entries"), lambda e: is_decimal(F.trim(e)))), F.lit("id")))
+              .when(F.size(fields) != 2, F.lit("fields"))
+              .when(~(is_decimal(F.col("_user_text")) & well_formed & fits), F.lit("id")))
     return (lines
-            .withColumn("_fields", fields)
-            .withColumn("_user_text", user_text)
-            .withColumn("_entries", entries)
+            .withColumn("_fields", split_fields(F.col("line"), "\t"))
+            .withColumn("_user_text", F.trim(F.get(fields, 0)))
+            .withColumn("_list", F.rtrim(F.coalesce(F.get(fields, 1), F.lit("")), F.lit(",")))
+            .withColumn("friends", friends)
             .withColumn("reason", reason)
-            .withColumn("user_id", parse_decimal(F.col("_user_text")))
-            .withColumn("friends", F.transform(trimmed, lambda e: parse_decimal(e))))
+            .withColumn("user_id", parse_decimal(F.col("_user_text"))))
 
 
 def _guard(parts: DataFrame, on_error: str, what: str) -> DataFrame:
@@ -141,10 +158,12 @@ def adjacency_edges(lines: DataFrame, on_error: str = "raise") -> DataFrame:
     """Distinct edges of the kept adjacency lines, self-listings dropped.
 
     Lines are unnested straight into edges, so a hub's list split over many
-    lines never has to meet in one row.
+    lines never has to meet in one row.  The outer explode spares the filter
+    an emptiness test that would parse each list a second time; the null row
+    of an empty list fails the self-listing test.
     """
     return (adjacency_line_lists(lines, on_error)
-            .select("user_id", F.explode("friends").alias("friend_id"))
+            .select("user_id", F.explode_outer("friends").alias("friend_id"))
             .where(F.col("friend_id") != F.col("user_id"))
             .distinct())
 

@@ -29,18 +29,24 @@ ODD_ADJACENCY = [
     "9\t,,,",                 # nothing left after trailing commas
     "10\t1x",                 # bad entry
     "11\t99999999999999999999",  # does not fit in a bigint
+    "12\t1 2",                # space inside an id
+    "13\t 9223372036854775807 ,1",  # the largest bigint, padded
+    "14\t9223372036854775808",  # one past the largest bigint
+    "15\t0000000000000000000001",  # long only through leading zeros
+    "16\t1, ,2",              # entry of spaces only
+    "17\t-3",                 # signed id
 ]
 
 
 def test_adjacency_reasons(spark):
     got = {r.line_no: r.reason for r in text.rejected_adjacency_lines(lines(spark, ODD_ADJACENCY)).collect()}
     assert got == {1: "blank", 2: "blank", 3: "id", 4: "id", 5: "fields", 6: "fields", 7: "fields",
-                   12: "id", 13: "id"}
+                   12: "id", 13: "id", 14: "id", 16: "id", 18: "id", 19: "id"}
 
 
 def test_adjacency_merges_lines_of_one_user(spark):
     got = {r.user_id: list(r.friends) for r in text.read_adjacency(lines(spark, ODD_ADJACENCY), "drop").collect()}
-    assert got == {7: [1, 2], 8: [9, 10], 9: []}
+    assert got == {7: [1, 2], 8: [9, 10], 9: [], 13: [1, 9223372036854775807], 15: [1]}
 
 
 def test_adjacency_raise_mode_fails_on_bad_id(spark):
