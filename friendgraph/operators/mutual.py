@@ -64,6 +64,15 @@ def shared_friends(edges: DataFrame, pairs: DataFrame | None = None,
     return _keep_listed_by_other(edges, candidates).select(*PAIR, "friend_id")
 
 
+def _with_every_pair(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Shared-friend rows plus one row with a null friend for every pair.
+
+    Grouping this by pair gives every pair a row, those without mutual
+    friends included, in one aggregation instead of an outer join.
+    """
+    return shared.unionByName(pairs.select(*PAIR, F.lit(None).cast("bigint").alias("friend_id")))
+
+
 def mutual_friends(edges: DataFrame) -> DataFrame:
     """Mutual friends of every pair, ascending; empty unless both list each other.
 
@@ -71,12 +80,9 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     neither lists the other have no row.
     """
     pairs = pair_degrees(edges)
-    lists = (shared_friends(edges, degrees=pairs)
-             .groupBy(*PAIR)
-             .agg(F.array_sort(F.collect_list("friend_id")).alias("ids")))
-    return (pairs.select(*PAIR)
-            .join(lists, PAIR, "left")
-            .select(*PAIR, F.coalesce(F.col("ids"), empty_ids()).alias("mutual_friends")))
+    return (_with_every_pair(pairs, shared_friends(edges, degrees=pairs))
+            .groupBy(*PAIR)
+            .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual_friends")))
 
 
 def mutual_friend_counts(edges: DataFrame) -> DataFrame:
@@ -86,10 +92,9 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     form, so no list is ever built.
     """
     pairs = pair_degrees(edges)
-    counts = shared_friends(edges, degrees=pairs).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
-    return (pairs.select(*PAIR)
-            .join(counts, PAIR, "left")
-            .select(*PAIR, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("mutual_count")))
+    return (_with_every_pair(pairs, shared_friends(edges, degrees=pairs))
+            .groupBy(*PAIR)
+            .agg(F.count("friend_id").alias("mutual_count")))
 
 
 def pair_mutual_friends(edges: DataFrame, a: int, b: int) -> DataFrame:
