@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from friendgraph.functions.columns import label
 from friendgraph.operators.mutual import PAIR, pair_mutual_friends, shared_friends
 from friendgraph.operators.skew import hot_mutual_friends, split_lookup_join
+from friendgraph.session import work_dir
 
 
 def empty_labels():
@@ -24,7 +25,7 @@ def _labels(profiles: DataFrame) -> DataFrame:
                            label(F.col("first_name"), F.col("state")).alias("label"))
 
 
-def label_friends(shared: DataFrame, profiles: DataFrame, hot: list | None = None) -> DataFrame:
+def label_friends(shared: DataFrame, profiles: DataFrame, hot: DataFrame | list | None = None) -> DataFrame:
     """Attach labels to ``(user_a, user_b, friend_id)`` rows, dropping friends without a profile.
 
     ``friend_id`` is hot for a hub that is everybody's mutual friend, so the
@@ -76,12 +77,17 @@ def answer_pair_requests(requests: DataFrame, edges: DataFrame, profiles: DataFr
     ``labels`` (empty when the pair has none, is not connected, names the same
     user twice or misses ``user_b``).  Only the edges of requested users are
     read, which is exact: a pair's answer depends on its two users' lists alone.
+    Those edges are checkpointed to the session's checkpoint folder, as the
+    rest of the plan reads them several times.
     """
     pairs = requested_pairs(requests)
     users = (pairs.select(F.col("user_a").alias("user_id"))
              .unionByName(pairs.select(F.col("user_b").alias("user_id")))
              .distinct())
-    local_edges = split_lookup_join(edges, users, "user_id", how="left_semi")
+    # Read several times below, so the requested users' edges are written once
+    # to the checkpoint folder; the counts of hot keys then read that table.
+    work_dir(edges.sparkSession)
+    local_edges = split_lookup_join(edges, users, "user_id", how="left_semi").checkpoint(eager=True)
     answers = collect_labels(label_friends(shared_friends(local_edges, pairs), profiles,
                                            hot_mutual_friends(local_edges)))
     keyed = requests.select("request_id", "user_a", "user_b",

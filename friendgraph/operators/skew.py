@@ -9,9 +9,13 @@ as the lookup side holds one row per key), so they are never shuffled; the
 other rows take the ordinary shuffle join.  When no key is hot the plan is
 the ordinary join alone.
 
-Hot keys are found before the plan is built, by one aggregation that is
-combined on the map side; only the bounded list of hot keys reaches the
-driver.
+Hot keys are found inside the same plan: a count by key, combined on the map
+side, of which at most ``maxHotKeys`` rows are kept as a top-k.  That table
+is broadcast, both to tag the rows of the large side and to pick the lookup
+rows of the hot keys, so nothing is collected to the driver and no extra pass
+over the input runs before the query.  Where the large side is a shuffled
+table (the distinct edges), the count reads the same exchange as the rest of
+the query.
 
 Settings (session conf):
 
@@ -41,24 +45,23 @@ def hot_key_rows(df: DataFrame) -> int:
     return _setting(df, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> list:
-    """Values of ``key`` held by at least ``min_rows`` rows of ``df``, most frequent first.
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
+    """Values of ``key`` held by at least ``min_rows`` rows of ``df``, as a one-column table.
 
-    At most ``friendgraph.skew.maxHotKeys`` values are returned, so the list
-    is bounded whatever the size of the data.
+    The table holds at most ``friendgraph.skew.maxHotKeys`` rows (the most
+    frequent keys), so it is safe to broadcast whatever the size of the data.
     """
     threshold = hot_key_rows(df) if min_rows is None else min_rows
     limit = _setting(df, MAX_HOT_KEYS, DEFAULT_MAX_HOT_KEYS)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    rows = (counts.where(F.col("_rows") >= threshold)
+    return (counts.where(F.col("_rows") >= threshold)
             .orderBy(F.desc("_rows"), F.asc(key))
             .limit(limit)
-            .collect())
-    return [row[key] for row in rows]
+            .select(key))
 
 
-def hot_mutual_friends(edges: DataFrame) -> list:
-    """Ids that may be the mutual friend of a hot number of pairs.
+def hot_mutual_friends(edges: DataFrame) -> DataFrame:
+    """Ids that may be the mutual friend of a hot number of pairs, as a ``friend_id`` table.
 
     A user listed by ``d`` users is a mutual friend of at most ``d(d-1)/2``
     pairs, so every id that can reach the hot-key row count has at least
@@ -67,19 +70,28 @@ def hot_mutual_friends(edges: DataFrame) -> list:
     return hot_keys(edges, "friend_id", max(2, math.isqrt(2 * hot_key_rows(edges))))
 
 
-def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str, hot: list | None = None,
+def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | list | None = None,
                       how: str = "inner") -> DataFrame:
     """Join ``big`` to ``lookup`` (one row per ``key``), serving hot keys by broadcast.
 
-    ``hot`` lists the hot key values (bounded as by :func:`hot_keys`); when
-    omitted they are found from the row counts of ``big``.
+    ``hot`` is a bounded table of hot key values (as from :func:`hot_keys`),
+    or a list of them; when omitted it is counted from ``big``.  An empty
+    list means no key is hot and plans the ordinary join alone.  Rows whose
+    key is null take the ordinary join, as they would without the split.
     """
+    if isinstance(hot, list):
+        if not hot:
+            return big.join(lookup, key, how)
+        is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+        hot_rows = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+        return hot_rows.unionByName(big.where(~is_hot).join(lookup, key, how))
     if hot is None:
         hot = hot_keys(big, key)
-    if not hot:
-        return big.join(lookup, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_lookup = F.broadcast(lookup.where(is_hot))
-    hot_rows = big.where(is_hot).join(hot_lookup, key, how)
-    cold_rows = big.where(~is_hot).join(lookup, key, how)
-    return hot_rows.unionByName(cold_rows)
+    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    tagged = big.join(flags, key, "left")
+    # One lookup row per key, so the lookup rows of at most maxHotKeys keys.
+    hot_lookup = F.broadcast(lookup.join(flags.select(key), key, "left_semi"))
+    hot_rows = tagged.where(F.col("_hot").isNotNull()).drop("_hot").join(hot_lookup, key, how)
+    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot").join(lookup, key, how)
+    # The columns in the order the ordinary join gives them (known from analysis alone).
+    return hot_rows.unionByName(cold_rows).select(*big.join(lookup, key, how).columns)
