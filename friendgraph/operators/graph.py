@@ -101,6 +101,23 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def degree_distribution(edges: DataFrame) -> DataFrame:
+    """Number of users per out-degree and per in-degree.
+
+    Columns: ``direction`` (``out``: friends a user lists; ``in``: users who
+    list them), ``degree`` and ``users``.  Only users with a degree of at
+    least one appear.  Both steps are aggregations combined on the map side,
+    so a hub adds one row to one group and never a hot partition; the output
+    has one row per distinct degree.
+    """
+    def histogram(key: str, direction: str) -> DataFrame:
+        per_user = edges.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
+        return (per_user.groupBy("degree").agg(F.count(F.lit(1)).alias("users"))
+                .select(F.lit(direction).alias("direction"), "degree", "users"))
+
+    return histogram("user_id", "out").unionByName(histogram("friend_id", "in"))
+
+
 def pair_degrees(edges: DataFrame) -> DataFrame:
     """Pairs with the out-degree of each side that lists the other.
 

@@ -54,6 +54,15 @@ WITH {_EDGES}
 SELECT user_id, list_sort(list(friend_id)) AS friends FROM e GROUP BY user_id
 """
 
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH {_EDGES},
+outd AS (SELECT user_id, count(*) AS d FROM e GROUP BY user_id),
+ind AS (SELECT friend_id, count(*) AS d FROM e GROUP BY friend_id)
+SELECT 'out' AS direction, d AS degree, count(*) AS users FROM outd GROUP BY d
+UNION ALL
+SELECT 'in' AS direction, d AS degree, count(*) AS users FROM ind GROUP BY d
+"""
+
 FRIEND_PAIRS_SQL = f"""
 WITH {_EDGES}
 SELECT DISTINCT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b FROM e
