@@ -12,6 +12,7 @@ from friendgraph.operators.graph import (
     pair_degrees,
     pair_friend_lists,
     pair_listings,
+    reciprocity_by_channel,
 )
 from friendgraph.operators.labels import (
     answer_pair_requests,
@@ -45,7 +46,7 @@ __all__ = [
     "collect_labels", "current_profiles", "dedupe_profiles", "edges_from_adjacency", "edges_from_links",
     "friend_ages", "friend_pairs", "label_friends", "latest_per_key", "min_friend_age",
     "mutual_friend_counts", "mutual_friend_lookup", "mutual_friend_profiles", "mutual_friends",
-    "degree_distribution", "one_sided_pairs", "out_degrees", "pair_degrees", "pair_friend_lists", "pair_listings",
+    "degree_distribution", "one_sided_pairs", "out_degrees", "pair_degrees", "pair_friend_lists", "pair_listings", "reciprocity_by_channel",
     "pair_mutual_friends", "positions_by_text", "project_profiles", "shared_friends", "top_k",
     "triangle_count", "user_ages", "users_with_friends",
 ]

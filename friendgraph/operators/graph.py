@@ -118,6 +118,29 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
     return histogram("user_id", "out").unionByName(histogram("friend_id", "in"))
 
 
+def reciprocity_by_channel(links: DataFrame) -> DataFrame:
+    """Per listing channel, how many listings the other side returns.
+
+    A listing is a distinct ``(user_id, friend_id, channel)`` of the link log
+    (null friends and self-listings dropped); it is returned when the friend
+    lists the user back through any channel.  Columns: ``channel`` (null is
+    its own group), ``listings``, ``returned`` and ``returned_share``.  The
+    test for a return joins on the pair, so a hub's listings spread over as
+    many keys as it has friends; the grouping by channel combines on the
+    map side.
+    """
+    listed = (links.select("user_id", "friend_id", "channel")
+              .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")))
+              .distinct())
+    back = (listed.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+            .distinct()
+            .withColumn("_returned", F.lit(1)))
+    return (listed.join(back, ["user_id", "friend_id"], "left")
+            .groupBy("channel")
+            .agg(F.count(F.lit(1)).alias("listings"), F.count("_returned").alias("returned"))
+            .withColumn("returned_share", F.col("returned") / F.col("listings")))
+
+
 def pair_degrees(edges: DataFrame) -> DataFrame:
     """Pairs with the out-degree of each side that lists the other.
 

@@ -78,6 +78,11 @@ def one_sided_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.one_sided_pairs(edges(spark, data_dir))
 
 
+def reciprocity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings returned by the other side, per channel the listing came through."""
+    return graph.reciprocity_by_channel(links(spark, data_dir))
+
+
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per out-degree and in-degree of the link log, to size the pair jobs and spot hubs."""
     return graph.degree_distribution(edges(spark, data_dir))

@@ -63,6 +63,18 @@ UNION ALL
 SELECT 'in' AS direction, d AS degree, count(*) AS users FROM ind GROUP BY d
 """
 
+RECIPROCITY_BY_CHANNEL_SQL = """
+WITH l AS (
+  SELECT DISTINCT user_id, friend_id, channel FROM friend_links
+  WHERE friend_id IS NOT NULL AND friend_id <> user_id
+)
+SELECT channel, count(*) AS listings,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM l r WHERE r.user_id = l.friend_id AND r.friend_id = l.user_id)) AS returned,
+       returned / listings AS returned_share
+FROM l GROUP BY channel
+"""
+
 FRIEND_PAIRS_SQL = f"""
 WITH {_EDGES}
 SELECT DISTINCT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b FROM e

@@ -173,3 +173,32 @@ def test_pair_lookup_pushes_the_user_filter_to_the_scan(spark, scratch_dir):
     plan = _plan_text(mutual.pair_mutual_friends(edges, 3, 4))
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(friend_id), In(user_id, [3,4])" in plan \
         or "In(user_id, [3,4])" in plan
+
+
+def test_reciprocity_by_channel_counts_distinct_listings(spark):
+    rows = [
+        (1, 2, "app"), (1, 2, "app"),      # repeated row counts once
+        (2, 1, "web"),                      # returns 1 -> 2
+        (1, 3, "app"), (1, 3, "web"),       # one pair through two channels: a listing in each
+        (3, 4, None), (4, 3, None),         # null channel is its own group
+        (5, 5, "app"), (5, None, "app"),    # self-listing and missing friend are ignored
+    ]
+    links = spark.createDataFrame(rows, "user_id long, friend_id long, channel string")
+    got = {r.channel: (r.listings, r.returned, r.returned_share)
+           for r in graph.reciprocity_by_channel(links).collect()}
+    assert got == {"app": (2, 1, 0.5), "web": (2, 1, 0.5), None: (2, 2, 1.0)}
+
+
+def test_degree_distribution_matches_counting(spark):
+    rows = random_links(4)
+    edges = graph.edges_from_links(links_df(spark, rows))
+    distinct = {(u, f) for u, f in rows if f is not None and f != u}
+    expected = {}
+    for direction, side in (("out", 0), ("in", 1)):
+        per_user = {}
+        for edge in distinct:
+            per_user[edge[side]] = per_user.get(edge[side], 0) + 1
+        for degree in per_user.values():
+            expected[(direction, degree)] = expected.get((direction, degree), 0) + 1
+    got = {(r.direction, r.degree): r.users for r in graph.degree_distribution(edges).collect()}
+    assert got == expected
