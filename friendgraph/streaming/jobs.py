@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from friendgraph import schemas
 from friendgraph.operators import graph, mutual, profiles
+from friendgraph.operators.skew import split_lookup_join
+from friendgraph.session import work_dir
 from friendgraph.streaming.changelog import commit_batch, read_log
 
 COUNTS_SCHEMA = schemas.T.StructType([
@@ -108,15 +110,20 @@ def touched_pair_counts(all_edges: DataFrame, changed_users: DataFrame) -> DataF
     A pair's count depends only on its two users' friend sets, so a batch
     changes exactly the pairs of users whose sets grew.  Those pairs are
     recounted from the edges of the changed users and their neighbours, which
-    hold both friend sets of every such pair in full.
+    hold both friend sets of every such pair in full.  The lookups of edges
+    by user take the hot-key split, as the hub keys a large share of them.
     """
     changed = changed_users.select("user_id").distinct()
-    neighbours = (all_edges.join(changed, "user_id", "left_semi").select(F.col("friend_id").alias("user_id"))
-                  .unionByName(all_edges.join(changed.withColumnRenamed("user_id", "friend_id"), "friend_id",
-                                              "left_semi").select("user_id"))
+    listed_by_changed = split_lookup_join(all_edges, changed, "user_id", how="left_semi")
+    listing_changed = split_lookup_join(all_edges, changed.withColumnRenamed("user_id", "friend_id"),
+                                        "friend_id", how="left_semi")
+    neighbours = (listed_by_changed.select(F.col("friend_id").alias("user_id"))
+                  .unionByName(listing_changed.select("user_id"))
                   .unionByName(changed)
                   .distinct())
-    local_edges = all_edges.join(neighbours, "user_id", "left_semi")
+    # Written once to the checkpoint folder: the count below reads these edges several times.
+    work_dir(all_edges.sparkSession)
+    local_edges = split_lookup_join(all_edges, neighbours, "user_id", how="left_semi").checkpoint(eager=True)
     counts = mutual.mutual_friend_counts(local_edges)
     by_a = counts.join(changed.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
     by_b = counts.join(changed.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi")
