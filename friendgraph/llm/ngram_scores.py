@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.llm.packing import WordEncoder, read_definition
+from friendgraph.llm.packing import WordEncoder, encoded, read_definition
 from friendgraph.llm.spread import read_table
 
 BACKOFF, MIN_COUNT = 0.4, 2
@@ -30,24 +30,16 @@ BACKOFF, MIN_COUNT = 0.4, 2
 FREQUENT, SAMPLE_DOCS = 512, 200
 #: Documents per part, and the fewest parts.
 PART_DOCS, MIN_PARTS = 8_000, 32
-_STRETCH = 4_000_000
+STRETCH = 8_000_000
 
 
 def _token_runs(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Some documents at a time: their ids, their numbers of tokens, and all their tokens."""
     encode = WordEncoder(definition)
     for batch in batches:
-        ids, runs, size = [], [], 0
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids.append(doc)
-            text = text.as_py()
-            runs.append(encode(text) if text else b"")
-            size += len(runs[-1])
-            if size > 4 * _STRETCH or len(ids) == 1 << 16:
+        for start in range(0, batch.num_rows, 1 << 16):  # documents are numbered in two bytes
+            for ids, runs in encoded(batch.slice(start, 1 << 16), encode, STRETCH):
                 yield ids, np.array([len(r) // 4 for r in runs]), np.frombuffer(b"".join(runs), "<u4").astype("i8")
-                ids, runs, size = [], [], 0
-        if ids:
-            yield ids, np.array([len(r) // 4 for r in runs]), np.frombuffer(b"".join(runs), "<u4").astype("i8")
 
 
 def _pairs(lengths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +53,8 @@ def _pairs(lengths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _frequent_tokens(docs: DataFrame, definition: str, size: int) -> np.ndarray:
     """For each token its place among the ``FREQUENT`` most frequent ones of a few documents, or -1."""
     encode, counts = WordEncoder(definition), np.zeros(size, "i8")
-    for row in docs.select("text").where("text is not null").limit(SAMPLE_DOCS).collect():
-        counts += np.bincount(np.frombuffer(encode(row[0]), "<u4"), minlength=size)
+    rows = docs.select("text").where("text is not null").limit(SAMPLE_DOCS).collect()
+    counts += np.bincount(np.frombuffer(b"".join(encode([r[0] for r in rows])), "<u4"), minlength=size)
     place = np.full(size, -1)
     place[np.argsort(-counts, kind="stable")[:FREQUENT]] = np.arange(min(FREQUENT, size))
     return place

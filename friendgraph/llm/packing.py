@@ -16,8 +16,9 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from friendgraph.llm.spread import bucket_count, read_table, running_total, sett
 WINDOW = 2048
 END_ID = 1
 #: Distinct words whose ids a task remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 600_000, 64
+#: Characters of text a task works on at a time.
+STRETCH = 2_000_000
 
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -37,7 +40,9 @@ class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The tokenizer always starts a new token at a space before a visible
-    character, so each distinct word needs encoding once.
+    character, so each distinct word needs encoding once.  New words are
+    encoded as one text, whose tokens with a leading space show where each
+    word starts.
     """
 
     def __init__(self, definition: str):
@@ -46,26 +51,55 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        for token, at in self.tokenizer.get_vocab().items():
+            self.starts[at] = token.startswith(space)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        import numpy as np
-
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        words = (_WORD_START.split if _ODD_SPACE.search(text) else lambda t: t.split(" "))(text)
-        known = self.known
-        new = [w for w in set(words[1:]) if w not in known]
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = list(set(words[1:]))
-        ids = self._encode([words[0], *(" " + w for w in new)])
-        fresh = dict(zip(new, ids[1:], strict=True))
-        known.update((w, x) for w, x in fresh.items() if len(w) <= KNOWN_CHARS)
-        look = known.__getitem__ if all(len(w) <= KNOWN_CHARS for w in new) else lambda w: fresh.get(w) or known[w]
-        return b"".join(chain(ids[:1], map(look, words[1:])))
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w and " " not in w]
+        for start in range(0, len(plain), 500):
+            some = plain[start:start + 500]
+            ids = self._encode([" " + " ".join(some)])[0]
+            edges = (4 * np.append(np.flatnonzero(self.starts[ids]), len(ids))).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(some, (raw[a:b] for a, b in pairwise(edges)), strict=True))
+        rest = [w for w in words if not w or " " in w]
+        self.known.update(zip(rest, (x.tobytes() for x in self._encode([" " + w for w in rest])), strict=True))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [(_WORD_START.split if _ODD_SPACE.search(t) else lambda t: t.split(" "))(t) for t in texts]
+        firsts = self._encode([words.pop(0) for words in split])
+        distinct = set().union(*split)
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = distinct
+        self._learn(list(new))
+        look = self.known.__getitem__
+        found = [first.tobytes() + b"".join(map(look, words)) for first, words in zip(firsts, split, strict=True)]
+        for word in new:
+            if len(word) > KNOWN_CHARS:
+                del self.known[word]
+        return found
+
+
+def encoded(batch: pa.RecordBatch, encode: WordEncoder, stretch: int = STRETCH) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and token ids of a batch of (doc_id, text), about ``stretch`` characters at a time."""
+    docs, texts, size = [], [], 0
+    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        docs.append(doc)
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size > stretch:
+            yield docs, encode(texts)
+            docs, texts, size = [], [], 0
+    if docs:
+        yield docs, encode(texts)
 
 
 def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
@@ -78,8 +112,8 @@ def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, with_id
         encode = WordEncoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
+            for doc, ids in ((d, x + end) for docs, texts in encoded(batch, encode)
+                             for d, x in zip(docs, texts, strict=True)):
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
                     row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
