@@ -242,8 +242,10 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     order[np.argsort(frequency, kind="stable")] = np.arange(CLASSES)
 
     prefixes = _prefixes(docs, order, percent)
-    shared = settled(prefixes.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-                     .where("a < b").select("gram", "a"))
+    # Near copies have rare shingles of their own; the text they stem from has few before the shared one.
+    shared = settled(prefixes.groupBy("gram").agg(F.min_by("set_id", "place").alias("a"), F.min("set_id").alias("low"),
+                                                  F.max("set_id").alias("high"))
+                     .where("low < high").select("gram", "a"))
     met = written(prefixes.join(shared, "gram").distinct())
     verifier = _Verifier(docs, sets, percent)
     first = settled(met.where("set_id != a").select("a", F.col("set_id").alias("b")).distinct())

@@ -30,7 +30,7 @@ BACKOFF, MIN_COUNT = 0.4, 2
 FREQUENT, SAMPLE_DOCS = 512, 200
 #: Documents per part, and the fewest parts.
 PART_DOCS, MIN_PARTS = 8_000, 32
-STRETCH = 8_000_000
+STRETCH = 2_000_000
 
 
 def _token_runs(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
