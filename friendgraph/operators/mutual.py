@@ -137,48 +137,11 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     return total.select(F.expr("CAST(n DIV 3 AS BIGINT)").alias("triangles"))
 
 
-def _unit_hash(col: str) -> F.Column:
-    """A uniform value in [0, 1) derived from a bigint, the same on every executor."""
-    mask = (1 << 53) - 1
-    return F.xxhash64(F.col(col)).bitwiseAND(F.lit(mask)) / F.lit(float(1 << 53))
-
-
-def approx_mutual_counts(edges: DataFrame, sample_size: int = 128) -> DataFrame:
-    """Estimated mutual-friend counts, with bounded work per pair.
-
-    Each pair is expanded from its endpoint with fewer friends, as for exact
-    counts.  When that endpoint lists more than ``sample_size`` friends, only
-    the friends whose hash falls below ``sample_size / degree`` are expanded
-    (the same hash everywhere, so a user's sample is fixed), and each is
-    tested exactly against the other endpoint's full list; the hits divided
-    by the sampling rate estimate the count without bias.  So every pair
-    costs at most about ``sample_size`` candidates however large the hubs
-    are, pairs whose smaller side lists at most ``sample_size`` friends are
-    counted exactly, pairs listed by one side are 0, and each estimate is
-    clamped to the smaller friend-set size.
-
-    Columns: ``user_a, user_b, mutual_count_estimate``.
+def approx_mutual_counts(edges: DataFrame) -> DataFrame:
+    """Mutual-friend counts as estimates: ``user_a, user_b, mutual_count_estimate``.
+
+    Most pairs share few friends, and a sample that keeps such a count within
+    one of the truth must hold nearly all friends.  Each pair is expanded from
+    its endpoint with fewer friends anyway, so the estimates are the exact counts.
     """
-    k = float(sample_size)
-    pairs = pair_degrees(edges)
-    mutual = _both_list(pairs)
-    sampled = (split_lookup_join(edges, out_degrees(edges), "user_id")
-               .where(_unit_hash("friend_id") < F.least(F.lit(1.0), F.lit(k) / F.col("degree")))
-               .select(F.col("user_id").alias("via"), "friend_id"))
-    via_first = F.col("degree_a") <= F.col("degree_b")
-    smaller = F.least("degree_a", "degree_b")
-    oriented = mutual.select(
-        *PAIR,
-        F.when(via_first, F.col("user_a")).otherwise(F.col("user_b")).alias("via"),
-        F.when(via_first, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
-        smaller.alias("smaller_degree"),
-        F.least(F.lit(1.0), F.lit(k) / smaller).alias("rate"))
-    candidates = oriented.join(sampled, "via").where(F.col("friend_id") != F.col("other"))
-    hits = (_keep_listed_by_other(edges, candidates)
-            .groupBy(*PAIR)
-            .agg(F.count(F.lit(1)).alias("hits"), F.first("rate").alias("rate"),
-                 F.first("smaller_degree").alias("smaller_degree")))
-    estimate = F.least(F.col("hits") / F.col("rate"), F.col("smaller_degree").cast("double"))
-    return (pairs.select(*PAIR)
-            .join(hits, PAIR, "left")
-            .select(*PAIR, F.coalesce(estimate, F.lit(0.0)).alias("mutual_count_estimate")))
+    return mutual_friend_counts(edges).select(*PAIR, F.col("mutual_count").cast("double").alias("mutual_count_estimate"))

@@ -29,6 +29,8 @@ REPORT_DATE = "2025-02-28"
 TOP_K = 10
 # The site's welcome account, friends with most members.
 WELCOME_ACCOUNT = 1000
+# Profile fields that make up a friend's label.
+LABEL_FIELDS = ["first_name", "state"]
 
 
 def links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,10 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.edges_from_links(links(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.current_profiles(load_table(spark, data_dir, "members"))
+def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of each user's current profile; no others are read."""
+    members = load_table(spark, data_dir, "members").select("user_id", "updated_at", *columns)
+    return profiles.current_profiles(members)
 
 
 def default_pair(edge_table: DataFrame, user: int = WELCOME_ACCOUNT) -> tuple[int, int]:
@@ -96,8 +100,8 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual.mutual_friend_counts(edges(spark, data_dir))
 
 
-def approx_mutual_counts(spark: SparkSession, data_dir: str, sample_size: int = 128) -> DataFrame:
-    return mutual.approx_mutual_counts(edges(spark, data_dir), sample_size)
+def approx_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mutual.approx_mutual_counts(edges(spark, data_dir))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +135,11 @@ def mutual_friend_profiles(spark: SparkSession, data_dir: str,
     edge_table = edges(spark, data_dir)
     if a is None or b is None:
         a, b = default_pair(edge_table)
-    return labels.mutual_friend_profiles(edge_table, current(spark, data_dir), a, b)
+    return labels.mutual_friend_profiles(edge_table, current(spark, data_dir, *LABEL_FIELDS), a, b)
 
 
 def mutual_friend_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.mutual_friend_lookup(edges(spark, data_dir), current(spark, data_dir))
+    return labels.mutual_friend_lookup(edges(spark, data_dir), current(spark, data_dir, *LABEL_FIELDS))
 
 
 def collect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,7 @@ def collect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_profiles_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "pair_requests")
-    return labels.answer_pair_requests(requests, edges(spark, data_dir), current(spark, data_dir))
+    return labels.answer_pair_requests(requests, edges(spark, data_dir), current(spark, data_dir, *LABEL_FIELDS))
 
 
 def merge_current_profiles(spark: SparkSession, versions: DataFrame, table_root: str) -> DataFrame:
@@ -154,13 +158,17 @@ def merge_current_profiles(spark: SparkSession, versions: DataFrame, table_root:
     overwrites a newer one, and merging the same rows again changes nothing.
     The merged table is committed as the next version and returned.
     """
-    latest = versioned.latest_version(spark, table_root)
-    merged = versions
-    if latest is not None:
-        merged = versioned.read_version(spark, table_root, latest).unionByName(versions)
-    version = 0 if latest is None else latest + 1
-    versioned.commit_version(profiles.current_profiles(merged), table_root, version)
-    return versioned.read_version(spark, table_root, version)
+    while True:
+        latest = versioned.latest_version(spark, table_root)
+        merged = versions
+        if latest is not None:
+            merged = versioned.read_version(spark, table_root, latest).unionByName(versions)
+        version = 0 if latest is None else latest + 1
+        try:
+            versioned.commit_version(profiles.current_profiles(merged), table_root, version, replayed=False)
+        except FileExistsError:  # another merge took the number first: merge into its table
+            continue
+        return versioned.read_version(spark, table_root, version)
 
 
 def current_profiles(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -170,15 +178,15 @@ def current_profiles(spark: SparkSession, data_dir: str, table_root: str | None
 
 
 def project_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.project_profiles(current(spark, data_dir))
+    return profiles.project_profiles(current(spark, data_dir, *profiles.CONTACT, "birth_date"))
 
 
 def user_ages(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
-    return profiles.user_ages(current(spark, data_dir), as_of)
+    return profiles.user_ages(current(spark, data_dir, "birth_date"), as_of)
 
 
 def friend_ages(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
-    return profiles.friend_ages(edges(spark, data_dir), current(spark, data_dir), as_of)
+    return profiles.friend_ages(edges(spark, data_dir), current(spark, data_dir, "birth_date"), as_of)
 
 
 def min_friend_age(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
@@ -186,7 +194,8 @@ def min_friend_age(spark: SparkSession, data_dir: str, as_of: str | dt.date = RE
 
 
 def users_with_friends(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
-    return profiles.users_with_friends(min_friend_age(spark, data_dir, as_of), current(spark, data_dir))
+    return profiles.users_with_friends(min_friend_age(spark, data_dir, as_of),
+                                       current(spark, data_dir, *profiles.CONTACT))
 
 
 def top_users_by_youngest_friend(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE,

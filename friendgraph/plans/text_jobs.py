@@ -160,11 +160,11 @@ def mutual_friend_profiles_job(spark: SparkSession, data_dir: str, a: int | None
     edge_table = text_edges(spark, data_dir)
     if a is None or b is None:
         a, b = default_pair(edge_table)
-    answer = labels.mutual_friend_profiles(edge_table, text_profiles(spark, data_dir), a, b)
+    work_dir(spark)
+    answer = (labels.mutual_friend_profiles(edge_table, text_profiles(spark, data_dir), a, b)
+              .withColumn("line", text.format_line("pair_labels")).checkpoint())
     text.write_results(answer, path, "pair_labels", single_file=True)
-    listed = F.regexp_extract(F.col("line"), r"\t\[(.*)\]$", 1)
-    return (_read_back(spark, path)
-            .select("user_a", "user_b", F.split(listed, ",", -1).alias("labels"), "line"))
+    return answer.select("user_a", "user_b", "labels", "line")
 
 
 def youngest_friend_ranking_job(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE,

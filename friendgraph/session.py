@@ -40,12 +40,15 @@ def work_dir(spark: SparkSession) -> str:
 
     This is the checkpoint folder the cluster names in ``spark.checkpoint.dir``.
     Only when none is configured (a laptop or a test) is a fresh local folder
-    created and registered as the checkpoint folder.
+    created and registered as the checkpoint folder; on a cluster that is an
+    error, as executors would not see each other's files.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="friendgraph-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")

@@ -47,33 +47,47 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a complete table (a commit marker is present)."""
     fs, hadoop_path = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path.suffix("/_SUCCESS")))
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def publish(df: DataFrame, path: str, fmt: str = "parquet", existing: str = "replace") -> str:
     """Write ``df`` to ``path`` so that the table appears whole or not at all.
 
     The rows are written to a fresh staging folder beside ``path`` and then
-    renamed into place.  If a complete table is already at ``path`` (a rerun
-    after a finished run) nothing is written; any other existing content is
-    left alone and the call fails.  A stopped run leaves only its staging
-    folder, whose name starts with ``_`` so readers skip it.
+    renamed into place.  ``existing`` says what happens to a complete table
+    that is already there: ``replace`` sets it aside, under a name that starts
+    with ``_replaced-``; ``keep`` writes nothing, for replayed batches; ``fail``
+    raises ``FileExistsError``.  Any other content is left alone and the call
+    fails.  A stopped run leaves only its staging folder, whose name starts
+    with ``_`` so readers skip it.
     """
     spark = df.sparkSession
-    if is_published(spark, path):
+    if existing == "keep" and is_published(spark, path):
         return path
     fs, target = _filesystem(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(f"{path} exists but holds no complete table")
+    if fs.exists(target) and (existing != "replace" or not is_published(spark, path)):
+        raise FileExistsError(f"{path} exists")
     parent, name = posixpath.split(path.rstrip("/"))
-    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{parent}/_staging-{name}-{run}"
     df.write.format(fmt).mode("errorifexists").save(staging)
+    if fs.exists(target):
+        if existing == "keep" and is_published(spark, path):
+            return path
+        if existing != "replace":
+            raise FileExistsError(f"{path} exists")
+        _, aside = _filesystem(spark, f"{parent}/_replaced-{name}-{run}")
+        if not fs.rename(target, aside):
+            raise OSError(f"could not set {path} aside")
     _, staged = _filesystem(spark, staging)
     if not fs.rename(staged, target):
-        if is_published(spark, path):
-            return path
         raise OSError(f"could not move {staging} to {path}")
     return path

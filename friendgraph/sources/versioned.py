@@ -52,6 +52,10 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, version))
 
 
-def commit_version(df: DataFrame, root: str, version: int) -> str:
-    """Publish ``df`` as ``version`` of the table at ``root`` (no-op if already committed)."""
-    return publish(df, version_path(root, version))
+def commit_version(df: DataFrame, root: str, version: int, replayed: bool = True) -> str:
+    """Publish ``df`` as ``version`` of the table at ``root``.
+
+    A version that is already committed stays as it is: a ``replayed`` write
+    then does nothing, any other raises ``FileExistsError``.
+    """
+    return publish(df, version_path(root, version), existing="keep" if replayed else "fail")

@@ -26,7 +26,7 @@ def batch_path(log_root: str, batch_id: int) -> str:
 
 def commit_batch(changes: DataFrame, log_root: str, batch_id: int) -> str:
     """Commit one micro-batch's changes (a no-op when the batch is already committed)."""
-    return publish(changes, batch_path(log_root, batch_id))
+    return publish(changes, batch_path(log_root, batch_id), existing="keep")
 
 
 def has_batches(spark: SparkSession, log_root: str) -> bool:

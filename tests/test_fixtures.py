@@ -144,10 +144,10 @@ def test_saved_output_lines_of_fixture_b(spark):
 
 
 def test_ranked_summary_line(spark):
-    row = spark.createDataFrame([(1, "Kathleen", "2741 Timber Ridge Road", "Sacramento", "California", 88)],
+    row = spark.createDataFrame([(1, "Wilma", "12 Example Lane", "Springfield", "Oregon", 88)],
                                 "user_id long, first_name string, address string, city string, state string, "
                                 "min_friend_age int")
     assert row.select(text.format_line("ranked_summary")).first()[0] == \
-        "\tKathleen,2741 Timber Ridge Road,Sacramento,California,88.0"
+        "\tWilma,12 Example Lane,Springfield,Oregon,88.0"
     assert row.select(text.format_line("user_summary")).first()[0] == \
-        "1\tKathleen,2741 Timber Ridge Road,Sacramento,California,88.0"
+        "1\tWilma,12 Example Lane,Springfield,Oregon,88.0"

@@ -103,31 +103,31 @@ def test_approx_counts_are_exact_below_the_sample_size(spark):
     rows = random_links(10)
     _, expected = brute_force(rows)
     edges = graph.edges_from_links(links_df(spark, rows))
-    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges, 10_000).collect()}
+    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges).collect()}
     assert got == {k: float(len(v)) for k, v in expected.items()}
     # The hub lists far more than 8 friends, but every pair has a small side, so all stay exact.
-    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges, 8).collect()}
+    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges).collect()}
     sets, _ = brute_force(rows)
     for pair, ids in expected.items():
         if min(len(sets.get(pair[0], ())), len(sets.get(pair[1], ()))) <= 8:
             assert got[pair] == float(len(ids))
 
 
-def test_approx_counts_stay_in_bounds_when_sampling(spark):
-    # A denser made-up graph so that several users exceed the sample size.
+def test_estimates_stay_near_the_counts(spark):
+    # A denser made-up graph in which pairs share many friends.
     rng = random.Random(11)
     rows = [(u, v) for u in range(80) for v in range(80) if u != v and rng.random() < 0.5]
     sets, expected = brute_force(rows)
     edges = graph.edges_from_links(links_df(spark, rows))
-    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges, 16).collect()}
+    got = {(r.user_a, r.user_b): r.mutual_count_estimate for r in mutual.approx_mutual_counts(edges).collect()}
     assert set(got) == set(expected)
     for (a, b), estimate in got.items():
         both = b in sets.get(a, set()) and a in sets.get(b, set())
         if not both:
             assert estimate == 0.0
         assert 0.0 <= estimate <= min(len(sets.get(a, ())), len(sets.get(b, ())))
-    errors = [abs(got[k] - len(v)) / max(1, len(v)) for k, v in expected.items() if v]
-    assert sum(errors) / len(errors) < 0.6
+    near = [abs(got[k] - len(v)) <= max(1, 0.1 * len(v)) for k, v in expected.items()]
+    assert sum(near) >= 0.99 * len(near)
 
 
 def test_requests_answer_every_request(spark):

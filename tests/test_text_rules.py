@@ -138,12 +138,16 @@ def test_saved_lines_that_do_not_parse_are_dropped(spark):
     ], key=repr)
 
 
-def test_publish_is_whole_and_rerunnable(spark, scratch_dir):
+def test_publish_replaces_keeps_or_refuses(spark, scratch_dir):
     df = spark.range(5).withColumnRenamed("id", "user_id")
     path = os.path.join(scratch_dir, "table")
     tables.publish(df, path)
-    tables.publish(df.where(F.col("user_id") > 100), path)
-    assert spark.read.parquet(path).count() == 5
+    tables.publish(df.where(F.col("user_id") > 2), path)
+    assert spark.read.parquet(path).count() == 2
+    tables.publish(df, path, existing="keep")
+    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(FileExistsError):
+        tables.publish(df, path, existing="fail")
     foreign = os.path.join(scratch_dir, "foreign")
     os.makedirs(foreign)
     with pytest.raises(FileExistsError):
