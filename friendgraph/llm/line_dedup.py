@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from friendgraph.llm.spread import read_table, settled
 
@@ -54,7 +55,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
         explode, "__doc long, __version long, at int, key binary")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def kept(t: str, gone) -> str:
         if gone is None or not len(gone):
