@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.llm.spread import read_table, settled
+from friendgraph.llm.spread import read_table, settled, written
 
 #: Pages a path needs before it can be judged, and the importance from which it stays.
 MIN_PAGES, MIN_IMPORTANCE = 4, 0.3
@@ -161,7 +161,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#:]+)", 1), F.lit(""))
     pages = pages.drop("text", "n_chars").withColumn("__host", host)
     tree = path_importance(pages.select(F.col("__host").alias("host"), "html"))
-    removed = settled(tree.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+    removed = written(tree.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
                       .groupBy(F.col("host").alias("__host")).agg(F.collect_list("path").alias("__removed")))
 
     @F.arrow_udf("string")
