@@ -178,8 +178,8 @@ class _Verifier:
         at = F.pmod(F.xxhash64("doc_id"), F.lit(64 * words))
         bits = np.zeros(words, "i8")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
-        for row in ids.groupBy(F.floor(at / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
-            bits[row["word"]] = row["bits"]
+        found = ids.groupBy(F.floor(at / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        bits[found["word"].to_numpy()] = found["bits"].to_numpy()
         shared = self.docs.sparkSession.sparkContext.broadcast(bits)
 
         @F.arrow_udf("boolean")
@@ -236,8 +236,8 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = profiles.where("counts is null").drop("counts")
     classes = profiles.where("counts is not null").select(F.posexplode("counts").alias("class", "count"))
     frequency = np.zeros(CLASSES, "i8")
-    for row in classes.groupBy("class").agg(F.sum("count").alias("count")).collect():  # CLASSES rows at most
-        frequency[row["class"]] = row["count"]
+    counted = classes.groupBy("class").agg(F.sum("count").alias("count")).toArrow()  # CLASSES rows at most
+    frequency[counted["class"].to_numpy()] = counted["count"].to_numpy()
     order = np.empty(CLASSES, "u2")
     order[np.argsort(frequency, kind="stable")] = np.arange(CLASSES)
 
@@ -267,7 +267,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                      & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (rest >= _least_overlap(n, m, percent)))
               .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(verifier.links(settled(second))))
+    groups = connected_components(groups.union(verifier.links(settled(second))))
 
     nodes = verifier.nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "doc", F.coalesce("component", "set_id").alias("component"))
