@@ -147,8 +147,7 @@ def pair_degrees(edges: DataFrame) -> DataFrame:
     Columns: ``user_a, user_b, degree_a, degree_b``; a degree is null when that
     side does not list the other, so a pair listed both ways has two degrees.
     Each edge carries its owner's degree into the pair grouping.  A hub's
-    own edges share one join key, so the degrees of the users with the most
-    edges are broadcast to their edges instead of shuffling them
+    own edges share one join key, which adaptive execution can split
     (:func:`friendgraph.operators.skew.split_lookup_join`).
     """
     degrees = out_degrees(edges)
@@ -170,9 +169,8 @@ def pair_friend_lists(edges: DataFrame) -> DataFrame:
     pairs = pair_listings(edges)
     side_a = adjacency.select(F.col("user_id").alias("user_a"), F.col("friends").alias("list_a"))
     side_b = adjacency.select(F.col("user_id").alias("user_b"), F.col("friends").alias("list_b"))
-    return (pairs
-            .join(side_a, "user_a", "left")
-            .join(side_b, "user_b", "left")
+    with_a = split_lookup_join(pairs, side_a, "user_a", "left")
+    return (split_lookup_join(with_a, side_b, "user_b", "left")
             .select("user_a", "user_b",
                     F.when(F.col("a_lists_b"), F.col("list_a")).alias("friends_a"),
                     F.when(F.col("b_lists_a"), F.col("list_b")).alias("friends_b")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from friendgraph.functions.columns import label
 from friendgraph.operators.mutual import PAIR, pair_mutual_friends, shared_friends
-from friendgraph.operators.skew import hot_mutual_friends, split_lookup_join
+from friendgraph.operators.skew import split_lookup_join
 from friendgraph.session import work_dir
 
 
@@ -25,20 +25,19 @@ def _labels(profiles: DataFrame) -> DataFrame:
                            label(F.col("first_name"), F.col("state")).alias("label"))
 
 
-def label_friends(shared: DataFrame, profiles: DataFrame, hot: DataFrame | list | None = None) -> DataFrame:
+def label_friends(shared: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach labels to ``(user_a, user_b, friend_id)`` rows, dropping friends without a profile.
 
-    ``friend_id`` is hot for a hub that is everybody's mutual friend, so the
-    labels of the ``hot`` friend ids are broadcast to their rows instead of
-    shuffling them.  Without ``hot`` they are found by counting ``shared``.
+    ``friend_id`` is hot for a hub that is everybody's mutual friend; adaptive
+    execution can split its rows.
     """
-    return (split_lookup_join(shared, _labels(profiles), "friend_id", hot)
+    return (split_lookup_join(shared, _labels(profiles), "friend_id")
             .select(*PAIR, "friend_id", "label"))
 
 
 def mutual_friend_lookup(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per pair and labelled mutual friend: ``user_a, user_b, friend_id, label``."""
-    return label_friends(shared_friends(edges), profiles, hot_mutual_friends(edges))
+    return label_friends(shared_friends(edges), profiles)
 
 
 def collect_labels(labelled: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def mutual_friend_profiles(edges: DataFrame, profiles: DataFrame, a: int, b: int
     row = pair_mutual_friends(edges, a, b)
     shared = row.select(*PAIR, F.explode("mutual_friends").alias("friend_id"))
     wanted = profiles.join(shared.select(F.col("friend_id").alias("user_id")), "user_id", "left_semi")
-    return collect_labels(label_friends(shared, wanted, hot=[]))
+    return collect_labels(label_friends(shared, wanted))
 
 
 def requested_pairs(requests: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ def answer_pair_requests(requests: DataFrame, edges: DataFrame, profiles: DataFr
     # to the checkpoint folder; the counts of hot keys then read that table.
     work_dir(edges.sparkSession)
     local_edges = split_lookup_join(edges, users, "user_id", how="left_semi").checkpoint(eager=True)
-    answers = collect_labels(label_friends(shared_friends(local_edges, pairs), profiles,
-                                           hot_mutual_friends(local_edges)))
+    answers = collect_labels(label_friends(shared_friends(local_edges, pairs), profiles))
     keyed = requests.select("request_id", "user_a", "user_b",
                             F.least("user_a", "user_b").alias("_lo"),
                             F.greatest("user_a", "user_b").alias("_hi"))

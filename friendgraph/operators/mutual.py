@@ -45,7 +45,7 @@ def _expand_smaller_side(edges: DataFrame, mutual: DataFrame) -> DataFrame:
 
 def _keep_listed_by_other(edges: DataFrame, candidates: DataFrame) -> DataFrame:
     other_edges = edges.select(F.col("user_id").alias("other"), "friend_id")
-    return candidates.join(other_edges, ["other", "friend_id"], "left_semi")
+    return split_lookup_join(candidates, other_edges, ["other", "friend_id"], "left_semi")
 
 
 def shared_friends(edges: DataFrame, pairs: DataFrame | None = None,

@@ -71,8 +71,8 @@ def friend_ages(edges: DataFrame, profiles: DataFrame, as_of: str | dt.date | No
     """Age of each listed friend whose profile has a birth date.
 
     Columns: ``user_id, friend_id, age``.  The friend need not list the user
-    back.  The join key ``friend_id`` is hot for a hub everybody lists, so
-    hot friends' ages are broadcast to their edges instead of shuffling them.
+    back.  The join key ``friend_id`` is hot for a hub everybody lists, and
+    adaptive execution can split its rows.
     """
     ages = (profiles.where(F.col("birth_date").isNotNull())
             .select(F.col("user_id").alias("friend_id"), age_on(F.col("birth_date"), as_of).alias("age")))

@@ -1,97 +1,31 @@
-"""Lookups whose join key can be hot.
+"""Joins whose key can be hot.
 
 A hub account listed by a third of all members makes its id the key of a
 third of the rows in every lookup by friend: its age, its label, its degree.
-Hashing those rows to one partition puts them in one task.  A lookup instead
-splits the large side: rows with a hot key are joined by broadcasting the
-lookup rows of just the hot keys (at most :data:`DEFAULT_MAX_HOT_KEYS` rows,
-as the lookup side holds one row per key), so they are never shuffled; the
-other rows take the ordinary shuffle join.  When no key is hot the plan is
-the ordinary join alone.
-
-Hot keys are found inside the same plan: a count by key, combined on the map
-side, of which at most ``maxHotKeys`` rows are kept as a top-k.  That table
-is broadcast, both to tag the rows of the large side and to pick the lookup
-rows of the hot keys, so nothing is collected to the driver and no extra pass
-over the input runs before the query.  Where the large side is a shuffled
-table (the distinct edges), the count reads the same exchange as the rest of
-the query.
-
-Settings (session conf):
-
-* ``friendgraph.skew.hotKeyRows``  rows from which a key counts as hot (default 1,000,000);
-* ``friendgraph.skew.maxHotKeys``  most hot keys handled this way (default 1,000).
+Adaptive execution splits such a key over many tasks, but only when both sides
+of the join come straight from a shuffle.  A lookup table that was grouped or
+made distinct by the same key does not: Spark joins it where the grouping left
+it.  :func:`split_lookup_join` adds a hash of the key to the join, which makes
+Spark shuffle the lookup side once more.  That side is the smaller one, and
+every hot key can then be split, however many there are.  A small lookup table
+is broadcast as in any other join.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = "friendgraph.skew.hotKeyRows"
-MAX_HOT_KEYS = "friendgraph.skew.maxHotKeys"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-
-
-def _setting(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
-
-
-def hot_key_rows(df: DataFrame) -> int:
-    """Rows from which a key counts as hot in this session."""
-    return _setting(df, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS)
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
-    """Values of ``key`` held by at least ``min_rows`` rows of ``df``, as a one-column table.
-
-    The table holds at most ``friendgraph.skew.maxHotKeys`` rows (the most
-    frequent keys), so it is safe to broadcast whatever the size of the data.
-    """
-    threshold = hot_key_rows(df) if min_rows is None else min_rows
-    limit = _setting(df, MAX_HOT_KEYS, DEFAULT_MAX_HOT_KEYS)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= threshold)
-            .orderBy(F.desc("_rows"), F.asc(key))
-            .limit(limit)
-            .select(key))
-
-
-def hot_mutual_friends(edges: DataFrame) -> DataFrame:
-    """Ids that may be the mutual friend of a hot number of pairs, as a ``friend_id`` table.
-
-    A user listed by ``d`` users is a mutual friend of at most ``d(d-1)/2``
-    pairs, so every id that can reach the hot-key row count has at least
-    ``sqrt(2 * rows)`` listers; those are found from the edges alone.
-    """
-    return hot_keys(edges, "friend_id", max(2, math.isqrt(2 * hot_key_rows(edges))))
+SPREAD = "_spread"
 
 
-def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | list | None = None,
-                      how: str = "inner") -> DataFrame:
-    """Join ``big`` to ``lookup`` (one row per ``key``), serving hot keys by broadcast.
+def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """``big.join(lookup, key, how)`` with hot keys of ``big`` left to adaptive execution to split.
 
-    ``hot`` is a bounded table of hot key values (as from :func:`hot_keys`),
-    or a list of them; when omitted it is counted from ``big``.  An empty
-    list means no key is hot and plans the ordinary join alone.  Rows whose
-    key is null take the ordinary join, as they would without the split.
+    Rows and columns are those of the ordinary join; a null key matches nothing.
     """
-    if isinstance(hot, list):
-        if not hot:
-            return big.join(lookup, key, how)
-        is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-        hot_rows = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-        return hot_rows.unionByName(big.where(~is_hot).join(lookup, key, how))
-    if hot is None:
-        hot = hot_keys(big, key)
-    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
-    tagged = big.join(flags, key, "left")
-    # One lookup row per key, so the lookup rows of at most maxHotKeys keys.
-    hot_lookup = F.broadcast(lookup.join(flags.select(key), key, "left_semi"))
-    hot_rows = tagged.where(F.col("_hot").isNotNull()).drop("_hot").join(hot_lookup, key, how)
-    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot").join(lookup, key, how)
-    # The columns in the order the ordinary join gives them (known from analysis alone).
-    return hot_rows.unionByName(cold_rows).select(*big.join(lookup, key, how).columns)
+    keys = [key] if isinstance(key, str) else key
+    spread = F.xxhash64(*keys)
+    return (big.withColumn(SPREAD, spread)
+            .join(lookup.withColumn(SPREAD, spread), [*keys, SPREAD], how)
+            .drop(SPREAD))

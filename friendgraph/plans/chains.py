@@ -48,14 +48,18 @@ def rank_saved_counts(spark: SparkSession, data_dir: str, k: int = TOP_K, output
 
 
 def rank_saved_summaries(spark: SparkSession, data_dir: str, k: int = TOP_K,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, saved: str | None = None) -> DataFrame:
     """The ``k`` saved ``user_summary`` lines with the oldest youngest friend.
 
     Ties go by ascending user id, then by the saved line as text.  Written
-    lines carry no id before the tab.
+    lines carry no id before the tab.  ``saved`` names a folder of lines written
+    by :func:`friendgraph.plans.text_jobs.user_summaries_job`, to rank those
+    instead of the folder's saved results.
     """
     path = output or new_folder(spark, "ranked_summaries")
-    summaries = (text.read_saved_lines(saved_results(spark, data_dir))
+    lines = (saved_results(spark, data_dir) if saved is None else
+             spark.read.text(saved).select(F.lit("user_summary").alias("layout"), F.col("value").alias("line")))
+    summaries = (text.read_saved_lines(lines)
                  .where(F.col("layout") == "user_summary")
                  .select("user_id", "first_name", "address", "city", "state", "min_friend_age",
                          F.col("line").alias("saved_line")))

@@ -1,7 +1,8 @@
 """Jobs over the raw text deliveries: adjacency lines and profile lines.
 
 These are the batch programs of the friendship service.  They read the raw
-line tables (``adjacency_lines``, ``profile_lines``), drop or quarantine bad
+lines (``adjacency_lines``, ``profile_lines``), either a folder of text files
+of that name or a ``.parquet`` table of lines, drop or quarantine bad
 lines, compute the answer with the operators, and write text or typed tables
 into new folders.  Jobs that write return what they wrote, read back.
 
@@ -22,15 +23,21 @@ from friendgraph.operators import labels, mutual, profiles, ranking
 from friendgraph.plans.reports import REPORT_DATE, TOP_K, default_pair
 from friendgraph.session import new_folder, work_dir
 from friendgraph.sources import text
-from friendgraph.sources.tables import load_table, publish
+from friendgraph.sources.tables import is_folder, load_table, publish
+
+
+def _delivered_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Lines of the text files in folder ``name``, or of the table of that name where there is no such folder."""
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    return text.read_lines(spark, folder) if is_folder(spark, folder) else load_table(spark, data_dir, name)
 
 
 def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "adjacency_lines")
+    return _delivered_lines(spark, data_dir, "adjacency_lines")
 
 
 def profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "profile_lines")
+    return _delivered_lines(spark, data_dir, "profile_lines")
 
 
 def text_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +174,30 @@ def mutual_friend_profiles_job(spark: SparkSession, data_dir: str, a: int | None
     return answer.select("user_a", "user_b", "labels", "line")
 
 
+def _youngest_friend_summaries(spark: SparkSession, data_dir: str, as_of: str | dt.date) -> DataFrame:
+    people = text_profiles(spark, data_dir)
+    youngest = profiles.min_friend_age(profiles.friend_ages(text_edges(spark, data_dir), people, as_of))
+    return profiles.users_with_friends(youngest, people)
+
+
+def user_summaries_job(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE,
+                       output: str | None = None) -> DataFrame:
+    """Every user's contact fields and youngest friend's age from the text inputs, as ``user_summary`` lines.
+
+    Users with a kept adjacency line or a profile all get a line, which ends
+    after the tab when they have no profile or no friend of known age.
+    :func:`friendgraph.plans.chains.rank_saved_summaries` ranks the folder.
+    """
+    path = output or new_folder(spark, "user_summaries")
+    listing = text.adjacency_line_lists(adjacency_lines(spark, data_dir), on_error="drop").select("user_id")
+    users = listing.unionByName(text_profiles(spark, data_dir).select("user_id")).distinct()
+    work_dir(spark)
+    summaries = (users.join(_youngest_friend_summaries(spark, data_dir, as_of), "user_id", "left")
+                 .select("user_id", "min_friend_age", text.format_line("user_summary").alias("line")).checkpoint())
+    text.write_lines(summaries.select("line"), path)
+    return summaries
+
+
 def youngest_friend_ranking_job(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE,
                                 k: int = TOP_K, output: str | None = None) -> DataFrame:
     """The ``k`` users whose youngest friend is oldest, from the text inputs, as ranked summary lines.
@@ -175,9 +206,7 @@ def youngest_friend_ranking_job(spark: SparkSession, data_dir: str, as_of: str |
     most ``k`` rows) and returned with the line written for each row.
     """
     path = output or new_folder(spark, "youngest_friend_ranking")
-    people = text_profiles(spark, data_dir)
-    youngest = profiles.min_friend_age(profiles.friend_ages(text_edges(spark, data_dir), people, as_of))
-    summary = profiles.users_with_friends(youngest, people)
+    summary = _youngest_friend_summaries(spark, data_dir, as_of)
     work_dir(spark)
     ranked = (ranking.top_k(summary, [F.desc("min_friend_age"), F.asc("user_id")], k)
               .withColumn("line", text.format_line("ranked_summary"))

@@ -303,8 +303,9 @@ def _text(col: str) -> Column:
 
 
 def _summary_value() -> Column:
-    return F.concat_ws(",", _text("first_name"), _text("address"), _text("city"), _text("state"),
-                       F.concat(_text("min_friend_age"), F.lit(".0")))
+    value = F.concat_ws(",", _text("first_name"), _text("address"), _text("city"), _text("state"),
+                        F.concat(_text("min_friend_age"), F.lit(".0")))
+    return F.when(F.col("min_friend_age").isNull(), F.lit("")).otherwise(value)
 
 
 def format_line(layout: str) -> Column:
@@ -312,7 +313,7 @@ def format_line(layout: str) -> Column:
 
     ``pair_list``: ``a,b<TAB>id,id`` (nothing after the tab when empty);
     ``pair_count``: ``a,b<TAB>n``; ``pair_labels``: ``a,b<TAB>[label,label]``;
-    ``user_summary``: ``id<TAB>name,address,city,state,age.0``;
+    ``user_summary``: ``id<TAB>name,address,city,state,age.0`` (nothing after the tab without an age);
     ``ranked_summary``: as ``user_summary`` without the id.
     """
     key = pair_key_text(F.col("user_a"), F.col("user_b"))
@@ -330,6 +331,12 @@ def format_line(layout: str) -> Column:
     raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
 
 
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Write a one-column table of text as lines into the new folder ``path``; an existing one is refused."""
+    lines.write.mode("errorifexists").text(path)
+    return path
+
+
 def write_results(df: DataFrame, path: str, layout: str, single_file: bool = False) -> str:
     """Write ``df`` as ``layout`` lines into the new folder ``path``.
 
@@ -340,5 +347,4 @@ def write_results(df: DataFrame, path: str, layout: str, single_file: bool = Fal
     lines = df.select(format_line(layout).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
-    return path
+    return write_lines(lines, path)

@@ -31,9 +31,6 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("friendgraph-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "4g")
-               # Low enough that the welcome account is a hot key even in the smallest tables,
-               # so the broadcast side of split lookups runs in every test.
-               .config("friendgraph.skew.hotKeyRows", "40")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     for key, value in RECOMMENDED_CONF.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from friendgraph.plans import chains, text_jobs
@@ -36,3 +38,40 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, job, query):
     data_dir = scale_dir(scale)
     assert_same_rows(job(spark, data_dir), query, data_dir)
+
+
+def _deliver_text(folder: str) -> None:
+    """A made-up delivery of text files: 1, 2 and 3 all know each other, and 4 knows only 1."""
+    files = {"adjacency_lines/a.txt": "1\t2,3,4\n2\t1,3\n", "adjacency_lines/b.txt": "3\t1,2\n4\t1\n5\t\n6\t1\nbad line\n",
+             "profile_lines/p.txt": "".join(
+                 f"{i},{name},Test,{i} Sample Street,Town,State{i},00000,XX,user{i},1/1/{year}\n"
+                 for i, name, year in [(1, "Ada", 1980), (2, "Bo", 1990), (3, "Cy", 2000), (4, "Di", 1970)])}
+    for name, content in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write(content)
+
+
+def test_jobs_run_on_text_files(spark, scratch_dir):
+    _deliver_text(scratch_dir)
+    lines = text_jobs.mutual_friends_job(spark, scratch_dir).orderBy("position").collect()
+    assert [r.line for r in lines] == ["1,2\t3", "1,3\t2", "1,4\t", "1,6\t", "2,3\t1"]
+    top = text_jobs.top_mutual_pairs_job(spark, scratch_dir, k=2).orderBy("rank").collect()
+    assert [r.line for r in top] == ["1,2\t1", "1,3\t1"]
+    labelled = text_jobs.mutual_friend_profiles_job(spark, scratch_dir, 2, 1).collect()
+    assert [r.line for r in labelled] == ["1,2\t[Cy:State3]"]
+    oldest = text_jobs.youngest_friend_ranking_job(spark, scratch_dir, "2025-02-28", k=2).orderBy("rank").collect()
+    assert [(r.user_id, r.min_friend_age) for r in oldest] == [(4, 45), (3, 35)]
+
+
+def test_saved_summaries_can_be_ranked(spark, scratch_dir):
+    _deliver_text(scratch_dir)
+    saved = os.path.join(scratch_dir, "summaries")
+    rows = text_jobs.user_summaries_job(spark, scratch_dir, "2025-02-28", output=saved).orderBy("user_id").collect()
+    assert [(r.user_id, r.min_friend_age) for r in rows] == [(1, 25), (2, 25), (3, 35), (4, 45), (6, None)]
+    assert [rows[0].line, rows[-1].line] == ["1\tAda,1 Sample Street,Town,State1,25.0", "6\t"]
+    assert sorted(r.value for r in spark.read.text(saved).collect()) == [r.line for r in rows]
+    ranked = chains.rank_saved_summaries(spark, scratch_dir, k=3, saved=saved).orderBy("rank").collect()
+    assert [r.line for r in ranked] == ["\tDi,4 Sample Street,Town,State4,45.0", "\tCy,3 Sample Street,Town,State3,35.0",
+                                        "\tAda,1 Sample Street,Town,State1,25.0"]
