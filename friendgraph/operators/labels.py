@@ -84,7 +84,7 @@ def answer_pair_requests(requests: DataFrame, edges: DataFrame, profiles: DataFr
              .unionByName(pairs.select(F.col("user_b").alias("user_id")))
              .distinct())
     # Read several times below, so the requested users' edges are written once
-    # to the checkpoint folder; the counts of hot keys then read that table.
+    # to the checkpoint folder.
     work_dir(edges.sparkSession)
     local_edges = split_lookup_join(edges, users, "user_id", how="left_semi").checkpoint(eager=True)
     answers = collect_labels(label_friends(shared_friends(local_edges, pairs), profiles))

@@ -111,7 +111,7 @@ def touched_pair_counts(all_edges: DataFrame, changed_users: DataFrame) -> DataF
     changes exactly the pairs of users whose sets grew.  Those pairs are
     recounted from the edges of the changed users and their neighbours, which
     hold both friend sets of every such pair in full.  The lookups of edges
-    by user take the hot-key split, as the hub keys a large share of them.
+    by user can be split at the hub, which keys a large share of them.
     """
     changed = changed_users.select("user_id").distinct()
     listed_by_changed = split_lookup_join(all_edges, changed, "user_id", how="left_semi")
