@@ -28,8 +28,8 @@ from friendgraph.llm.spread import read_table
 BACKOFF, MIN_COUNT = 0.4, 2
 #: Tokens whose pairs are counted before the shuffle, and documents read to pick them.  The choice affects speed only.
 FREQUENT, SAMPLE_DOCS = 512, 200
-#: Documents per part, and the fewest parts.
-PART_DOCS, MIN_PARTS = 8_000, 32
+#: Tokens of the corpus per part of the pairs, and the fewest parts.
+PART_TOKENS, MIN_PARTS = 2_000_000, 32
 STRETCH = 2_000_000
 
 
@@ -99,7 +99,7 @@ def score_documents(docs: DataFrame, definition: str, min_count: int = MIN_COUNT
     size = WordEncoder(definition).tokenizer.get_vocab_size()
     place = _frequent_tokens(docs, definition, size)
     totals = _corpus_counts(docs, definition, place)
-    parts = max(MIN_PARTS, -(-docs.count() // PART_DOCS))
+    parts = max(MIN_PARTS, -(-int(totals[:size].sum()) // PART_TOKENS))
     shared = docs.sparkSession.sparkContext.broadcast((definition, place, totals))
 
     def pair_scores(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
