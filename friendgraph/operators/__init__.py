@@ -14,6 +14,8 @@ from friendgraph.operators.graph import (
     pair_listings,
     reciprocity_by_channel,
 )
+from friendgraph.operators.history import friendship_periods
+from friendgraph.operators.influence import influence_scores
 from friendgraph.operators.labels import (
     answer_pair_requests,
     collect_labels,
@@ -44,7 +46,7 @@ from friendgraph.operators.ranking import positions_by_text, top_k
 __all__ = [
     "adjacency_from_edges", "answer_pair_requests", "approx_mutual_counts", "build_adjacency",
     "collect_labels", "current_profiles", "dedupe_profiles", "edges_from_adjacency", "edges_from_links",
-    "friend_ages", "friend_pairs", "label_friends", "latest_per_key", "min_friend_age",
+    "friend_ages", "friend_pairs", "friendship_periods", "influence_scores", "label_friends", "latest_per_key", "min_friend_age",
     "mutual_friend_counts", "mutual_friend_lookup", "mutual_friend_profiles", "mutual_friends",
     "degree_distribution", "one_sided_pairs", "out_degrees", "pair_degrees", "pair_friend_lists", "pair_listings", "reciprocity_by_channel",
     "pair_mutual_friends", "positions_by_text", "project_profiles", "shared_friends", "top_k",

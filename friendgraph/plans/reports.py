@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.operators import graph, labels, mutual, profiles, ranking
+from friendgraph.operators import graph, history, influence, labels, mutual, profiles, ranking
 from friendgraph.session import new_folder
 from friendgraph.sources import versioned
 from friendgraph.sources.tables import load_table, publish
@@ -92,6 +92,19 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degree_distribution(edges(spark, data_dir))
 
 
+def influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's influence in the friendship graph, to rank accounts for review and promotion."""
+    return influence.influence_scores(edges(spark, data_dir))
+
+
+def friendship_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """History table of all friend lists, published to ``output`` and read back; it gives the graph of any past date."""
+    path = output or new_folder(spark, "friendship_periods")
+    removals = load_table(spark, data_dir, "friend_removals")
+    publish(history.friendship_periods(links(spark, data_dir), removals), path)
+    return spark.read.parquet(path)
+
+
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual.mutual_friends(edges(spark, data_dir))
 

@@ -231,3 +231,17 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+FRIENDSHIP_PERIODS_SQL = """
+WITH ended AS (
+  SELECT DISTINCT l.user_id, l.friend_id, l.linked_at,
+         (SELECT min(r.removed_at) FROM friend_removals r
+          WHERE r.user_id = l.user_id AND r.friend_id = l.friend_id AND r.removed_at >= l.linked_at) AS listed_until
+  FROM friend_links l
+  WHERE l.friend_id IS NOT NULL AND l.friend_id <> l.user_id
+)
+SELECT user_id, friend_id, min(linked_at) AS listed_from, listed_until
+FROM ended
+GROUP BY user_id, friend_id, listed_until
+HAVING listed_until IS NULL OR min(linked_at) < listed_until
+"""

@@ -19,17 +19,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.operators import labels, mutual, profiles, ranking
+from friendgraph.operators import graph, labels, mutual, profiles, ranking
 from friendgraph.plans.reports import REPORT_DATE, TOP_K, default_pair
 from friendgraph.session import new_folder, work_dir
 from friendgraph.sources import text
 from friendgraph.sources.tables import is_folder, load_table, publish
 
 
+# Folders of an export, by the name of the delivery that they stand for.
+EXPORT_FOLDERS = {"adjacency_lines": "adjacency", "profile_lines": "userdata"}
+
+
 def _delivered_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lines of the text files in folder ``name``, or of the table of that name where there is no such folder."""
-    folder = f"{data_dir.rstrip('/')}/{name}"
-    return text.read_lines(spark, folder) if is_folder(spark, folder) else load_table(spark, data_dir, name)
+    """Lines of the text files in folder ``name`` or its export folder, or else of the table called ``name``."""
+    for folder in (f"{data_dir.rstrip('/')}/{n}" for n in (name, EXPORT_FOLDERS[name])):
+        if is_folder(spark, folder):
+            return text.read_lines(spark, folder)
+    return load_table(spark, data_dir, name)
 
 
 def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +122,28 @@ def profile_import_job(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
+def text_inputs_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The link log and profile store as the text folders ``adjacency`` and ``userdata`` of the new folder ``output``.
+
+    The other jobs of this module run on ``output``.  Returns the written lines
+    read back: ``folder, user_id, line``.  An existing ``output`` is refused.
+    """
+    path = output or new_folder(spark, "text_inputs")
+    if is_folder(spark, path):
+        raise FileExistsError(f"{path} exists")
+    members = load_table(spark, data_dir, "members")
+    lines = {"adjacency": (text.adjacency_text(graph.build_adjacency(load_table(spark, data_dir, "friend_links"))), "\t"),
+             "userdata": (text.profile_text(profiles.current_profiles(members)), ",")}
+    back = []
+    for folder, (written, end_of_id) in lines.items():
+        text.write_lines(written, f"{path}/{folder}")
+        line = F.col("value")
+        back.append(spark.read.text(f"{path}/{folder}").select(
+            F.lit(folder).alias("folder"), F.substring_index(line, end_of_id, 1).cast("long").alias("user_id"),
+            line.alias("line")))
+    return back[0].unionByName(back[1])
+
+
 # ----------------------------------------------------------- result jobs
 
 def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

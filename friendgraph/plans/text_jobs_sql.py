@@ -297,3 +297,22 @@ SELECT l.user_a, l.user_b,
          AS line
 FROM listing l LEFT JOIN counts c USING (user_a, user_b)
 """
+
+TEXT_INPUTS_EXPORT_JOB_SQL = """
+WITH lists AS (
+  SELECT user_id, list_sort(list(DISTINCT friend_id)) AS friends FROM friend_links
+  WHERE friend_id IS NOT NULL AND friend_id <> user_id
+  GROUP BY user_id
+), cur AS (
+  SELECT * FROM members QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1
+)
+SELECT 'adjacency' AS folder, user_id,
+       CAST(user_id AS VARCHAR) || chr(9) || array_to_string(friends, ',') AS line
+FROM lists
+UNION ALL
+SELECT 'userdata', user_id, CAST(user_id AS VARCHAR) || ',' || array_to_string(list_transform(
+         [first_name, field_2, address, city, state, field_6, field_7, field_8],
+         lambda f: regexp_replace(coalesce(f, ''), '[,\\n\\r]', ' ', 'g')), ',')
+       || ',' || coalesce(strftime(birth_date, '%-m/%-d/%Y'), '')
+FROM cur
+"""

@@ -22,6 +22,14 @@ FRIEND_LINKS = T.StructType([
     T.StructField("channel", T.StringType(), True),
 ])
 
+# Log of friends taken off a list: user_id removes friend_id.
+FRIEND_REMOVALS = T.StructType([
+    T.StructField("user_id", T.LongType(), False),
+    T.StructField("friend_id", T.LongType(), True),
+    T.StructField("removed_at", T.TimestampType(), False),
+    T.StructField("loaded_at", T.TimestampType(), False),
+])
+
 # The ten positional fields of a profile line, by name.
 PROFILE_FIELDS = ["user_id", "first_name", "field_2", "address", "city", "state",
                   "field_6", "field_7", "field_8", "birth_date"]

@@ -17,6 +17,7 @@ from friendgraph import schemas
 
 INPUT_SCHEMAS = {
     "friend_links": schemas.FRIEND_LINKS,
+    "friend_removals": schemas.FRIEND_REMOVALS,
     "members": schemas.MEMBERS,
     "adjacency_lines": schemas.TEXT_LINES,
     "profile_lines": schemas.TEXT_LINES,

@@ -331,6 +331,22 @@ def format_line(layout: str) -> Column:
     raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
 
 
+def adjacency_text(adjacency: DataFrame) -> DataFrame:
+    """Adjacency rows as lines ``user_id<TAB>friend,friend,...``."""
+    friends = F.array_join(F.col("friends").cast("array<string>"), ",")
+    return adjacency.select(F.concat(F.col("user_id").cast("string"), F.lit("\t"), friends).alias("line"))
+
+
+def profile_text(people: DataFrame) -> DataFrame:
+    """Profiles as lines of ten comma-separated fields, nulls empty.
+
+    The format has no quoting, so commas and line breaks inside a field become spaces.
+    """
+    fields = [F.translate(_text(c), ",\n\r", "   ") for c in schemas.PROFILE_FIELDS[:-1]]
+    born = F.coalesce(F.date_format("birth_date", "M/d/yyyy"), F.lit(""))
+    return people.select(F.concat_ws(",", *fields, born).alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> str:
     """Write a one-column table of text as lines into the new folder ``path``; an existing one is refused."""
     lines.write.mode("errorifexists").text(path)

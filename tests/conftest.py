@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from friendgraph.session import RECOMMENDED_CONF
 
-INPUT_TABLES = ["friend_links", "members", "adjacency_lines", "profile_lines", "pair_requests", "saved_results"]
+INPUT_TABLES = ["friend_links", "friend_removals", "members", "adjacency_lines", "profile_lines", "pair_requests",
+                "saved_results"]
 
 
 def data_root() -> str:

@@ -25,6 +25,7 @@ CASES = [
     ("top_mutual_pairs_job", text_jobs.top_mutual_pairs_job, sql.TOP_MUTUAL_PAIRS_JOB_SQL),
     ("mutual_friend_profiles_job", text_jobs.mutual_friend_profiles_job, sql.MUTUAL_FRIEND_PROFILES_JOB_SQL),
     ("youngest_friend_ranking_job", text_jobs.youngest_friend_ranking_job, sql.YOUNGEST_FRIEND_RANKING_JOB_SQL),
+    ("text_inputs_export_job", text_jobs.text_inputs_export_job, sql.TEXT_INPUTS_EXPORT_JOB_SQL),
     ("write_results", text_jobs.write_results, sql.WRITE_RESULTS_SQL),
     ("read_results", chains.read_results, sql.READ_RESULTS_SQL),
     ("rank_saved_counts", chains.rank_saved_counts, sql.RANK_SAVED_COUNTS_SQL),
