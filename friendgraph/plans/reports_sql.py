@@ -245,3 +245,16 @@ FROM ended
 GROUP BY user_id, friend_id, listed_until
 HAVING listed_until IS NULL OR min(linked_at) < listed_until
 """
+
+CURRENT_FRIENDS_SQL = """
+WITH listed AS (
+  SELECT user_id, friend_id, max(linked_at) AS linked_at FROM friend_links
+  WHERE friend_id IS NOT NULL AND friend_id <> user_id
+  GROUP BY user_id, friend_id
+)
+SELECT user_id, list(friend_id ORDER BY friend_id) AS friends
+FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM friend_removals r
+                  WHERE r.user_id = l.user_id AND r.friend_id = l.friend_id AND r.removed_at >= l.linked_at)
+GROUP BY user_id
+"""

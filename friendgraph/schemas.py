@@ -30,6 +30,14 @@ FRIEND_REMOVALS = T.StructType([
     T.StructField("loaded_at", T.TimestampType(), False),
 ])
 
+# Latest listing and removal of a friend on a user's list; either may be missing.
+FRIEND_CHANGES = T.StructType([
+    T.StructField("user_id", T.LongType(), False),
+    T.StructField("friend_id", T.LongType(), False),
+    T.StructField("linked_at", T.TimestampType(), True),
+    T.StructField("removed_at", T.TimestampType(), True),
+])
+
 # The ten positional fields of a profile line, by name.
 PROFILE_FIELDS = ["user_id", "first_name", "field_2", "address", "city", "state",
                   "field_6", "field_7", "field_8", "birth_date"]

@@ -11,6 +11,7 @@ other.
 Logs live under one table root:
 
 * ``edges``    distinct listings seen so far (adjacency and mutual counts);
+* ``changes``  latest listing and removal per user and friend within each batch;
 * ``profiles`` newest version per user within each batch;
 * ``counts``   recomputed mutual counts of the pairs a batch touched.
 """
@@ -71,6 +72,40 @@ def start_adjacency_upsert(links_stream: DataFrame, table_root: str, checkpoint:
     return _start(links_stream, merge, checkpoint, available_now, processing_time)
 
 
+# ---------------------------------------------------------- current friends
+
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("user_id", "friend_id").agg(
+        F.max("linked_at").alias("linked_at"), F.max("removed_at").alias("removed_at"))
+
+
+def current_friends_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """One row per user with friends left: those whose latest listing is later than their latest removal."""
+    latest = _latest_changes(read_log(spark, _log(table_root, "changes"), schemas.FRIEND_CHANGES))
+    listed = F.col("linked_at").isNotNull() & (F.col("removed_at").isNull() | (F.col("linked_at") > F.col("removed_at")))
+    return graph.adjacency_from_edges(latest.where(listed))
+
+
+def start_current_friends(links_stream: DataFrame, removals_stream: DataFrame, table_root: str, checkpoint: str,
+                          available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Keep each user's friend list current while listings and removals stream in.
+
+    Both streams feed one query, so one checkpoint covers them.  Only the latest
+    times matter, so rows may repeat, come late or arrive in any order, a
+    removal before its listing included.
+    """
+    never = F.lit(None).cast("timestamp")
+    changes = (links_stream.select("user_id", "friend_id", "linked_at", never.alias("removed_at"))
+               .unionByName(removals_stream.select("user_id", "friend_id", never.alias("linked_at"), "removed_at"))
+               .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))))
+    changes_log = _log(table_root, "changes")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(_latest_changes(batch), changes_log, batch_id)
+
+    return _start(changes, merge, checkpoint, available_now, processing_time)
+
+
 # ----------------------------------------------------------------- profiles
 
 def current_profiles_table(spark: SparkSession, table_root: str) -> DataFrame:
