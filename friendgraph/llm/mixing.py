@@ -1,25 +1,33 @@
 """Interleave sources so that every stretch of the training order has the target mix.
 
-A source's documents are laid end to end and cut into blocks of ``BLOCK_CHARS``
-characters.  With weight ``p`` out of a period of ``q`` blocks, a source's j-th
-block may be given out from slot ``floor(j*q/p)`` and must be out by slot
-``ceil((j+1)*q/p)``.  Giving each slot to the released block with the earliest
+A source's documents are laid end to end and cut into blocks of about
+``BLOCK_CHARS`` characters.  Where a source has the share ``r`` of all blocks,
+its j-th block may be given out from slot ``floor(j/r)`` and must be out by slot
+``ceil((j+1)/r)``.  Giving each slot to the released block with the earliest
 deadline keeps every source within less than one block of its share after any
-number of slots.  The schedule repeats after one period, so one period is worked
-out and every block finds its slot in it by its number.
+number of slots, however long the mix is.
 
-Only DataFrame functions are used.
+The schedule has a number per block and is worked out once, outside the data.
+The documents are only touched by DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import heapq
+from array import array
+from fractions import Fraction
+from math import lcm
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from friendgraph.llm.spread import bucket_count, read_table, running_total, settled
+from friendgraph.llm.spread import bucket_count, read_table, running_total
 
 BLOCK_CHARS = 100_000
-PERIOD = 1_000
+#: Blocks of a source whose slots share a row of the schedule.
+RUN = 1_000
 #: Weights are sizes to this power: a little more of the small sources than their share.
 FLATTENING = 0.9
 
@@ -30,47 +38,60 @@ def size_weights(docs: DataFrame, power: float = FLATTENING) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(size.cast("double"), F.lit(power)).alias("weight"))
 
 
-def one_period(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """The slots of one period: ``source``, ``nth`` (its block in the period), ``slot``, ``share``, ``period``.
+def schedule(rates: list[float], blocks: list[int]) -> list[array]:
+    """The slots of each source's blocks, for sources with these shares (to any scale) and numbers of blocks.
 
-    ``weights`` has a row per source, positive ``weight``.  They are rounded
-    to whole blocks, at least one each, so the period's length may differ a
-    little from ``period``.  Sources are a catalogue, not data: the period is
-    worked out in one row with one entry per source.
+    Shares are taken as exact fractions.  A source that has given all its
+    blocks leaves the others to go on; slots that nobody can use are skipped.
     """
-    total = F.sum("weight").over(Window.partitionBy())
-    shares = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * period)).cast("int").alias("share"))
-    row = (shares.agg(F.sort_array(F.collect_list(F.struct("share", "source"))).alias("sources"),
-                      F.sum("share").cast("int").alias("period"))
-           .where("period > 0"))
-
-    def due(p: Column, done: Column) -> Column:
-        return F.ceil((done + 1) * F.col("period") / p).cast("int")
-
-    def step(state: Column, slot: Column) -> Column:
-        released = F.filter(state["left"], lambda s: F.floor(s["done"] * F.col("period") / s["share"]) <= slot)
-        after = F.transform(F.array(F.array_min(released)), lambda now: F.struct(
-            F.transform(state["left"], lambda s: F.when(s["at"] != now["at"], s).otherwise(F.struct(
-                due(s["share"], s["done"] + 1).alias("deadline"), s["at"].alias("at"),
-                s["share"].alias("share"), (s["done"] + 1).alias("done")))).alias("left"),
-            F.array_append(state["order"], now["at"]).alias("order")))
-        return after[0]
-
-    start = F.struct(
-        F.transform("sources", lambda s, at: F.struct(
-            due(s["share"], F.lit(0)).alias("deadline"), at.alias("at"),
-            s["share"].alias("share"), F.lit(0).alias("done"))).alias("left"),
-        F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, step, lambda state: state["order"])
-    slots = row.select("sources", "period", F.posexplode(order).alias("slot", "at"))
-    source = F.element_at("sources", F.col("at") + 1)
-    nth = F.row_number().over(Window.partitionBy("at").orderBy("slot")) - 1
-    return slots.select(source["source"].alias("source"), nth.alias("nth"), "slot",
-                        source["share"].alias("share"), "period")
-
-
-def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS,
-        period: int = PERIOD) -> DataFrame:
+    exact = [Fraction(r) for r in rates]
+    scale = lcm(*(r.denominator for r in exact))
+    parts = [int(r * scale) for r in exact]
+    total = sum(parts)
+    slots = [array("q") for _ in parts]
+    waiting = [(0, at) for at, n in enumerate(blocks) if n]  # released at, source
+    released: list[tuple[int, int]] = []  # deadline, source
+    slot = now = 0
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            at = heapq.heappop(waiting)[1]
+            heapq.heappush(released, (-(-(len(slots[at]) + 1) * total // parts[at]), at))
+        at = heapq.heappop(released)[1]
+        slots[at].append(slot)
+        slot, now = slot + 1, now + 1
+        if len(slots[at]) < blocks[at]:
+            heapq.heappush(waiting, (len(slots[at]) * total // parts[at], at))
+    return slots
+
+
+def _plan(docs: DataFrame, weights: DataFrame, block_chars: int) -> tuple[DataFrame, int]:
+    """A row per source and ``RUN`` of its blocks, with their slots; and the number of documents."""
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("docs"))
+    sources = (sizes.alias("z").join(weights.alias("w"), F.col("z.source").eqNullSafe(F.col("w.source")))
+               .where("weight > 0").select("z.source", "chars", "docs", "weight").collect())  # one row per source
+    total = sum(s.weight for s in sources)
+    longest = max((s.chars / s.weight for s in sources), default=0)
+    wanted = [max(s.chars, round(longest * s.weight)) for s in sources]
+    # A source shorter than a block gives one pass at a time, so that its repeats are spread over the mix. Where its
+    # share is so large that passes would follow each other anyway, a block holds several.
+    lengths = [min(block_chars, max(s.chars, round(block_chars * s.weight / total))) for s in sources]
+    slots = schedule([s.weight / n for s, n in zip(sources, lengths, strict=True)],
+                     [-(-w // n) for w, n in zip(wanted, lengths, strict=True)])
+    rows = [(s.source, s.chars, w, n, at // RUN, own[at:at + RUN])
+            for s, w, n, own in zip(sources, wanted, lengths, slots, strict=True) for at in range(0, len(own), RUN)]
+    schema = T.StructType([T.StructField("source", docs.schema["source"].dataType)]
+                          + [T.StructField(n, T.LongType()) for n in ("chars", "wanted", "length", "run")]
+                          + [T.StructField("slots", T.ArrayType(T.LongType()))])
+    columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
+    kinds = [None if rows else pa.string(), *[pa.int64()] * 4, pa.list_(pa.int64())]
+    table = pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], schema.names)
+    return docs.sparkSession.createDataFrame(table, schema), sum(s.docs for s in sources)
+
+
+def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` in the target mix: each row with ``position`` (its block's slot), ``block_char`` and ``epoch``.
 
     The mix is as long as it takes for every source to be used up once at its
@@ -79,36 +100,28 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BL
     order; ``block_char`` orders those of one block.  A row belongs to the
     block in which it starts.
 
-    Weights default to :func:`size_weights`; each source of ``docs`` needs one,
-    or its rows have no share and are left out.  Null is a source of its own.
-    A null or empty text takes one character.  Repeated rows count as often as
-    they come.  An empty table gives an empty result.  Other columns pass
-    through; columns with the names of the added ones are replaced.
+    Weights default to :func:`size_weights`; each source of ``docs`` needs one
+    above 0, or its rows have no share and are left out.  Null is a source of
+    its own.  A null or empty text takes one character.  Repeated rows count as
+    often as they come.  An empty table gives an empty result.  Other columns
+    pass through; columns with the names of the added ones are replaced.
     """
     docs = docs.drop("position", "block_char", "epoch")
+    plan, rows = _plan(docs, size_weights(docs) if weights is None else weights, block_chars)
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
     laid = running_total(docs.withColumn("__size", size), "source", ["doc_id", "__size"], F.col("__size"),
-                         "__start", bucket_count(docs.count()))
-    slots = settled(one_period(size_weights(docs) if weights is None else weights, period))
-    shares = slots.groupBy("source", "share", "period").agg(F.lit(1).alias("__one")).drop("__one")
-    sizes = docs.groupBy("source").agg(F.sum(size).alias("chars"))
-    same = F.col("s.source").eqNullSafe(F.col("z.source"))
-    periods = F.max(F.col("chars") / F.col("share")).over(Window.partitionBy())
-    plan = settled(shares.alias("s").join(sizes.alias("z"), same)
-                   .select("s.source", "share", "period", "chars", (periods * F.col("share")).alias("wanted")))
-    # Both tables have rows per source or slot of one period, however many documents there are.
-    start = F.col("__start") + F.col("epoch") * F.col("p.chars")
-    epochs = F.ceil((F.col("p.wanted") - F.col("__start")) / F.col("p.chars"))
-    block = F.floor(start / block_chars)
-    spread = (laid.alias("d").join(F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-              .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.greatest(epochs, F.lit(1)).cast("int") - 1)))
-              .select("d.*", "epoch", F.pmod(block, F.col("p.share")).alias("__nth"),
-                      (F.floor(block / F.col("p.share")) * F.col("p.period")).alias("__period_start"),
-                      F.pmod(start, F.lit(block_chars)).alias("block_char")))
-    here = F.col("r.source").eqNullSafe(F.col("t.source")) & (F.col("r.__nth") == F.col("t.nth"))
-    return (spread.alias("r").join(F.broadcast(slots).alias("t"), here)
-            .select("r.*", (F.col("__period_start") + F.col("t.slot")).alias("position"))
-            .drop("__nth", "__period_start", "__size", "__start"))
+                         "__start", bucket_count(rows))
+    # Eight bytes per block of text, so the plan is some ten-thousandth of the documents.
+    first = plan.where("run = 0").select("source", "chars", "wanted", "length")
+    spread = (laid.alias("d").join(F.broadcast(first).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+              .withColumn("epoch", F.explode(F.expr("sequence(0, int((wanted - __start - 1) div chars))")))
+              .withColumn("__at", F.expr("__start + epoch * chars"))
+              .select("d.*", "epoch", F.expr("__at div length").alias("__block"),
+                      F.expr("__at % length").alias("block_char")))
+    here = F.col("r.source").eqNullSafe(F.col("t.source")) & (F.expr(f"r.__block div {RUN}") == F.col("t.run"))
+    return (spread.alias("r").join(F.broadcast(plan).alias("t"), here)
+            .select("r.*", F.expr(f"t.slots[int(r.__block % {RUN})]").alias("position"))
+            .drop("__block", "__size", "__start"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

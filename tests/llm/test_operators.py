@@ -97,15 +97,24 @@ def test_fillings_reach_the_best_sum():
     assert all(sum(k * n for k, n in f.items()) <= 8 for f, _ in used)
 
 
-def test_no_source_strays_a_block_from_its_share(spark):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.13), (None, 0.07)], "source string, weight double")
-    slots = mixing.one_period(weights, 100).orderBy("slot").collect()
-    assert [r.slot for r in slots] == list(range(100))
-    for source in ("a", "b", "c", None):
-        given, share = 0, sum(r.source == source for r in slots)
-        for r in slots:
-            given += r.source == source
-            assert abs(given - (r.slot + 1) * share / 100) < 1
+def test_no_source_strays_a_block_from_its_share():
+    weights = [5_000, 3_000, 1_300, 699, 1]  # of 10,000
+    slots = mixing.schedule(weights, [3 * w for w in weights])
+    order = {slot: at for at, own in enumerate(slots) for slot in own}
+    assert sorted(order) == list(range(30_000))
+    given = [0] * 5
+    for slot in range(30_000):
+        given[order[slot]] += 1
+        assert all(abs(10_000 * n - (slot + 1) * w) < 10_000 for n, w in zip(given, weights, strict=True))
+
+
+def test_a_tiny_source_comes_as_often_as_its_weight_asks(spark):
+    docs = spark.range(2_001).selectExpr("id doc_id", "if(id = 0, 'tiny', 'huge') source",
+                                         "repeat('x', if(id = 0, 99, 9999)) text")
+    rows = mixing.mix(docs, block_chars=10_000).select("source", "position").collect()
+    tiny = sorted(r.position for r in rows if r.source == "tiny")
+    assert len(tiny) == 4  # (2e7 / 100) ** 0.1 = 3.4 passes
+    assert len(rows) == 2_004 and min(b - a for a, b in zip(tiny, tiny[1:])) > 200
 
 
 def test_the_mix_leaves_no_document_out(spark, odd):
