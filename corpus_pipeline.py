@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.llm import language_id, line_dedup, mixing, ngram_join, packing
-from friendgraph.llm.spread import read_table, settled, written
+from friendgraph.llm.spread import in_written_order, read_table, settled, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of one window."""
-    return packing.pack(docs, packing.read_definition())
+    """Place every document's tokens in sequences of one window that follow the order of the written table."""
+    return packing.pack_in_order(in_written_order(docs, "place"), packing.read_definition(), "place")
 
 
 STAGES = [

@@ -8,6 +8,10 @@ lengths that comes closest to filling the window (subset sums held as bits of
 one integer, with the counts traced back), and use that filling as often as
 the counts allow.  The pieces then find their place by their rank among the
 pieces of the same length.
+
+Documents whose order matters are packed in stretches of ``ORDERED_WINDOWS``
+windows instead, each with a plan of its own, so that the sequences follow the
+order of the documents.
 """
 
 from __future__ import annotations
@@ -15,12 +19,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from friendgraph.llm.spread import bucket_count, read_table, running_total, settled
@@ -29,6 +34,8 @@ WINDOW = 2048
 END_ID = 1
 #: Distinct words whose ids a task remembers, and the longest such word.
 KNOWN_WORDS, KNOWN_CHARS = 600_000, 64
+#: Windows' worth of tokens that are packed together where the order of documents is kept.
+ORDERED_WINDOWS = 256
 #: Characters of text a task works on at a time.
 STRETCH = 2_000_000
 
@@ -102,28 +109,33 @@ def encoded(batch: pa.RecordBatch, encode: WordEncoder, stretch: int = STRETCH)
         yield docs, encode(texts)
 
 
-def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
-    """Cut each document's ids (its text's, then ``END_ID``) into pieces of at most ``window`` ids."""
+def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, with_ids: bool = False,
+                 order: str | None = None) -> DataFrame:
+    """Cut each document's ids (its text's, then ``END_ID``) into pieces of at most ``window`` ids.
+
+    With ``order``, the pieces have that column of their document as ``place``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids + ", place long" * bool(order)
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
-            for doc, ids in ((d, x + end) for docs, texts in encoded(batch, encode)
-                             for d, x in zip(docs, texts, strict=True)):
+            found = ((d, x + end) for docs, texts in encoded(batch, encode) for d, x in zip(docs, texts, strict=True))
+            places = [(x,) for x in batch.column(2).to_pylist()] if order else repeat(())
+            for (doc, ids), place in zip(found, places):
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
                     row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append((*row, piece) if with_ids else row)
-            kinds = [pa.int64()] * 5 + [pa.binary()] * with_ids
+                    rows.append((*row, piece, *place) if with_ids else (*row, *place))
+            kinds = [pa.int64()] * 5 + [pa.binary()] * with_ids + [pa.int64()] * bool(order)
             columns = list(zip(*rows, strict=True)) or [[] for _ in kinds]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                   names=[x.split()[0] for x in schema.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", *[order] * bool(order)).mapInArrow(cut, schema)
 
 
 def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -203,6 +215,53 @@ def pack(docs: DataFrame, definition: str, window: int = WINDOW, with_ids: bool
     return place(settled(token_pieces(docs, definition, window, with_ids)), window)
 
 
+def place_stretch(lengths: list[int], window: int = WINDOW) -> tuple[list[int], list[int]]:
+    """Sequence and offset of each piece of one stretch; sequences are in the order of their first pieces."""
+    left: dict[int, deque[int]] = {}
+    for at, length in enumerate(lengths):
+        left.setdefault(length, deque()).append(at)
+    filled = [sorted(left[k].popleft() for k, n in used.items() for _ in range(n))
+              for used, times in fillings({k: len(x) for k, x in left.items()}, window) for _ in range(times)]
+    sequences, offsets = [0] * len(lengths), [0] * len(lengths)
+    for number, held in enumerate(sorted(filled)):
+        offset = 0
+        for at in held:
+            sequences[at], offsets[at] = number, offset
+            offset += lengths[at]
+    return sequences, offsets
+
+
+def pack_in_order(docs: DataFrame, definition: str, order: str, window: int = WINDOW,
+                  stretch_windows: int = ORDERED_WINDOWS) -> DataFrame:
+    """Like :func:`pack`, with sequences that follow column ``order``, a different whole number from 0 for each row.
+
+    A document lies in the sequences of its stretch, ``stretch_windows``
+    windows of tokens long, so copies further apart never share a sequence.
+    """
+    pieces = settled(token_pieces(docs, definition, window, order=order))
+    last = pieces.agg(F.max("place")).first()[0] or 0
+    buckets = bucket_count(last + 1)
+    before = running_total(pieces.withColumn("__all", F.lit(0)), "__all", ["place", "start"], F.col("length"), "tokens_before",
+                           buckets, F.floor(F.col("place") * buckets / (last + 1)))
+    stretches = before.withColumn("stretch", F.floor(F.col("tokens_before") / (window * stretch_windows)))
+
+    def fill(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("place", "ascending"), ("start", "ascending")])
+        sequences, offsets = place_stretch(table["length"].to_pylist(), window)
+        return (table.append_column("sequence", pa.array(sequences, pa.int64()))
+                .append_column("offset", pa.array(offsets, pa.int64())))
+
+    columns = [c for c in pieces.columns if c != "place"]
+    kinds = ", ".join(f"{c} long" for c in [*pieces.columns, "stretch", "sequence", "offset"])
+    placed = settled(stretches.select(*pieces.columns, "stretch").groupBy("stretch").applyInArrow(fill, kinds))
+    # One row per stretch.
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))
+              .select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
+    return (placed.join(F.broadcast(starts), "stretch")
+            .select(*columns, (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document of the folder, packed into sequences of 2,048 tokens."""
     return pack(read_table(spark, data_dir, "documents"), read_definition(tokenizer_dir))

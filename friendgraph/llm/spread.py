@@ -38,16 +38,30 @@ def bucket_count(rows: int) -> int:
     return max(MIN_BUCKETS, -(-rows // BUCKET_ROWS))
 
 
-def running_total(df: DataFrame, group: str, order: list[str], value: Column, name: str, buckets: int) -> DataFrame:
+def in_written_order(df: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``: each row's number, from 0, in the order in which the Parquet table ``df`` was written."""
+    rows = df.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    # One row per file.
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("__file").agg(F.count("*").alias("__rows"))
+             .select("__file", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__first")))
+    return (rows.join(F.broadcast(files), "__file").withColumn(name, F.col("__first") + F.col("__row"))
+            .drop("__file", "__row", "__first"))
+
+
+def running_total(df: DataFrame, group: str, order: list[str], value: Column, name: str, buckets: int,
+                  bucket: Column | None = None) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over the rows of the same ``group`` that come before.
 
     Rows of a group are ordered by a hash of ``order``, then by ``order``.
     The hash deals a group out over ``buckets`` buckets that are summed
     separately, so a group holding a third of all rows is still worked on by
     many tasks; only one row per bucket meets in one place.  A null group is a
-    group of its own.
+    group of its own.  A ``bucket`` that rises with ``order`` takes the place of
+    the hash where rows must be summed in that order itself.
     """
-    parts = df.withColumns({"__bucket": F.pmod(F.xxhash64(*order), F.lit(buckets)), "__value": value.cast("long")})
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets)) if bucket is None else bucket
+    parts = df.withColumns({"__bucket": bucket, "__value": value.cast("long")})
     key = [F.coalesce(F.col(group).cast("string"), F.lit("")).alias("__key"), F.col(group).isNull().alias("__null")]
     parts = parts.select("*", *key)
     by = ["__key", "__null", "__bucket"]

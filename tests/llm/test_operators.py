@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from friendgraph.llm import (chat_format, components, html_text, language_id, line_dedup, mixing, ngram_join,
                              ngram_scores, packing, vector_dedup, vector_search)
+from friendgraph.llm.spread import in_written_order, written
 from tests.conftest import scale_dir
 
 DOCS = "doc_id long, text string, lang string, source string, at string, key string"
@@ -89,6 +90,25 @@ def test_every_token_lies_in_one_piece(odd):
     assert max(end.values()) <= 64
 
 
+def test_sequences_follow_the_written_mix(spark):
+    texts = [" ".join(["word"] * (5 + 7 * i % 50)) for i in range(400)]
+    places = {r.place: r.text for r in in_written_order(written(documents(spark, texts).orderBy("text")), "place").collect()}
+    assert [places[i] for i in range(400)] == sorted(texts)
+
+    ordered = spark.range(400).selectExpr("id % 200 doc_id", "repeat('word ', int(5 + 7 * (id % 200) % 50)) text", "id at")
+    rows = packing.pack_in_order(ordered, packing.read_definition(), "at", window=64, stretch_windows=16).collect()
+    end, held = {}, {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == end.get(r.sequence_id, 0)
+        end[r.sequence_id] = r.offset + r.length
+        held.setdefault(r.doc_id, []).append(r.sequence_id)
+    assert max(end.values()) <= 64 and sorted(end) == list(range(len(end)))
+    assert sum(end.values()) > 0.9 * 64 * len(end)
+    half = len(end) / 2
+    assert all(len(x) == 2 and abs(x[1] - x[0] - half) < 20 for x in held.values())
+    assert packing.pack_in_order(ordered.limit(0), packing.read_definition(), "at").count() == 0
+
+
 def test_fillings_reach_the_best_sum():
     assert packing.best_filling(10, {7: 1, 4: 2, 3: 1}) == {7: 1, 3: 1}
     assert packing.best_filling(9, {4: 3, 6: 1}) == {4: 2}
