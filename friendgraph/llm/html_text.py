@@ -2,19 +2,20 @@
 
 A page is read as a tree of containers (``div``, ``section``, ``li``, ...) that
 hold blocks of text.  Elements that name themselves as a menu, footer, advert,
-form, comment section and so on are cut at once.  What an ``article`` or
-``main`` element holds is then the main text.
-
-Pages without such an element are judged by their site's style tree: the trees
-of all pages of a host are merged by container path, and each path gets an
-importance from two entropies.  Presentation counts by how much its layout
-varies from page to page, content by how few pages share its texts.  Branches
-of little importance, the same on page after page, are removed.
+form, comment section and so on are cut at once.
+
+The rest is judged by the site's style tree: the trees of all pages of a host
+are merged by container path, and each path gets an importance from two
+entropies.  Presentation counts by how much its layout varies from page to page,
+content by how few pages share its texts.  Branches of little importance, the
+same on page after page, are removed.  An ``article`` or ``main`` element speaks
+for what it holds: branches inside it need less importance to stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -27,6 +28,8 @@ from friendgraph.llm.spread import read_table, settled, written
 
 #: Pages a path needs before it can be judged, and the importance from which it stays.
 MIN_PAGES, MIN_IMPORTANCE = 4, 0.3
+#: The importance from which a path inside an article or main element stays.
+MIN_MAIN_IMPORTANCE = 0.15
 #: How much of the importance comes from presentation; the rest comes from content.
 PRESENTATION = 0.3
 
@@ -44,6 +47,10 @@ CONTAINERS = MAIN | NOISE_TAGS | {"div", "section", "ul", "ol", "dl", "li", "tab
                                   "blockquote", "center", "fieldset"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "br", "hr", "pre", "tr", "dt", "dd", "address",
                        "body", "html", "figcaption", "summary", "caption", "option", "tbody", "thead", "tfoot"}
+#: Containers that are told apart by their number among their like when they have no name.
+NUMBERED = CONTAINERS - MAIN - NOISE_TAGS - {"li", "td", "th"}
+#: Start of the path of what an article or main element holds.
+IN_MAIN = "main:"
 #: First words of class, id and role names that mark an element as no part of the main text.
 NOISE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu"
@@ -53,17 +60,36 @@ NOISE_NAMES = re.compile(
 Block = tuple[str, str, str, bool]
 
 
+def _closed(html: str) -> set[int]:
+    """Where the containers start that have an end tag of their own."""
+    stack: list[tuple[str, int]] = []
+    closed = set()
+    for m in _MARKUP.finditer(html):
+        name = (m["tag"] or "").lower()
+        if name in CONTAINERS and not m["end"]:
+            if not (m["rest"] or "").endswith("/"):
+                stack.append((name, m.start()))
+        elif name in CONTAINERS:
+            opened = [i for i, (t, _) in enumerate(stack) if t == name]
+            if opened:
+                closed.add(stack[opened[-1]][1])
+                del stack[opened[-1]:]
+    return closed
+
+
 def page_blocks(html: str) -> Iterator[Block]:
     """The page's blocks in order: container path, tag, text, and whether an article or main element holds it."""
-    stack: list[tuple[str, str, bool]] = []  # tag, its step of the path, whether it is noise
+    stack: list[tuple[str, str, bool, int]] = []  # tag, its step of the path, whether it is noise, where it starts
+    like: Counter[tuple[int, str]] = Counter()  # unnamed containers by where their parent starts and tag
     parts: list[str] = []
     tag, at = "body", 0
 
     def block() -> Iterator[Block]:
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
-        if text and not any(noise for _, _, noise in stack):
-            yield "/".join(step for _, step, _ in stack), tag, text, any(t in MAIN for t, _, _ in stack)
+        if text and not any(noise for _, _, noise, _ in stack):
+            main = any(t in MAIN for t, _, _, _ in stack)
+            yield IN_MAIN * main + "/".join(step for _, step, _, _ in stack), tag, text, main
 
     for m in _MARKUP.finditer(html):
         parts.append(html[at:m.start()])
@@ -76,27 +102,41 @@ def page_blocks(html: str) -> Iterator[Block]:
         if name not in CONTAINERS:
             continue
         if m["end"]:
-            opened = [i for i, (t, _, _) in enumerate(stack) if t == name]
+            opened = [i for i, (t, _, _, _) in enumerate(stack) if t == name]
             if opened:
                 del stack[opened[-1]:]
             continue
-        inside = any(t in MAIN for t, _, _ in stack)
-        if name in MAIN and not inside:  # an advert or menu left open before it has ended
-            stack = [(t, step, False) for t, step, _ in stack]
+        inside = any(t in MAIN for t, _, _, _ in stack)
+        if name in MAIN and not inside and any(noise for _, _, noise, _ in stack):
+            # An advert or menu left open before it has ended; one with an end tag holds the element.
+            closed = _closed(html)
+            stack = [(t, step, noise and start in closed, start) for t, step, noise, start in stack]
         names = " ".join(filter(None, (x for found in _NAMES.findall(m["rest"] or "") for x in found)))
         noise = name not in MAIN and bool((name in NOISE_TAGS and not (name == "header" and inside))
                                           or NOISE_NAMES.search(names))
         if not (m["rest"] or "").endswith("/"):
-            stack.append((name, f"{name}.{names}" if names else name, noise))
+            step = f"{name}.{names}" if names else name
+            if not names and name in NUMBERED:
+                parent = stack[-1][3] if stack else -1
+                like[parent, name] += 1
+                step = f"{name}:{like[parent, name]}"
+            stack.append((name, step, noise, m.start()))
     parts.append(html[at:])
     yield from block()
 
 
 def main_text(html: str, removed: set[str]) -> str:
-    """The text of a page's article, or else of all branches that are not in ``removed``."""
+    """The text of all branches of a page that are not in ``removed``.
+
+    A page whose article is most of its text and repeats across the site is a
+    copy of other pages, so the article stays.
+    """
     blocks = list(page_blocks(html))
-    inside = [text for _, _, text, main in blocks if main]
-    return " ".join(inside or [text for path, _, text, _ in blocks if path not in removed])
+    kept = [text for path, _, text, _ in blocks if path not in removed]
+    repeated = sum(len(text) for path, _, text, main in blocks if main and path in removed)
+    if repeated > sum(map(len, kept)):
+        kept = [text for path, _, text, main in blocks if main or path not in removed]
+    return " ".join(kept)
 
 
 def _branches(pages: DataFrame) -> DataFrame:
@@ -109,10 +149,7 @@ def _branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found: dict[str, tuple[list[str], set[int]]] = {}
-                blocks = list(page_blocks(html.as_py() or ""))
-                if any(main for _, _, _, main in blocks):
-                    continue
-                for path, tag, text, _ in blocks:
+                for path, tag, text, _ in page_blocks(html.as_py() or ""):
                     tags, texts = found.setdefault(path, ([], set()))
                     tags.append(tag)
                     texts.add(digest(text))
@@ -161,7 +198,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#:]+)", 1), F.lit(""))
     pages = pages.drop("text", "n_chars").withColumn("__host", host)
     tree = path_importance(pages.select(F.col("__host").alias("host"), "html"))
-    removed = written(tree.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+    least = F.when(F.col("path").startswith(IN_MAIN), MIN_MAIN_IMPORTANCE).otherwise(MIN_IMPORTANCE)
+    removed = written(tree.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < least))
                       .groupBy(F.col("host").alias("__host")).agg(F.collect_list("path").alias("__removed")))
 
     @F.arrow_udf("string")

@@ -173,6 +173,21 @@ def test_branches_that_repeat_across_a_site_are_removed(spark):
     assert got[3] == ("Own 3 text", 10) and got[8] == ("Same words", 10) and got[9] == ("", 0)
 
 
+def test_main_elements_are_not_the_only_text(spark):
+    """Pages made up for the test: comments and teasers are articles, and a box without a name repeats inside main."""
+    comments = "<div id=comments><article class=comment>Nice!</article></div>"
+    assert html_text.main_text(f"<div class=body>The body</div>{comments}", set()) == "The body"
+    pages = [(i, f"http://a.example/{i}", f"<div class=body>Own text number {i}</div><article class=card>Read on</article>{comments}")
+             for i in range(6)]
+    pages += [(10 + i, f"http://b.example/{i}", f"<main><div>Join our list</div><div>Own text number {i}</div></main>")
+              for i in range(6)]
+    pages += [(20 + i, f"http://c.example/?page={i}", f"<article>One article, six addresses</article><div>{i}</div>")
+              for i in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[13], got[23]) == ("Own text number 3", "Own text number 3", "One article, six addresses 3")
+
+
 def test_gradients_of_the_byte_tagger():
     tagger = language_id.ByteTagger(["a", "b"], hidden=3)
     tagger.weights = {k: v.astype("f8") for k, v in tagger.weights.items()}
