@@ -41,8 +41,8 @@ def bucket_count(rows: int) -> int:
 def in_written_order(df: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: each row's number, from 0, in the order in which the Parquet table ``df`` was written."""
     rows = df.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    # One row per file.
-    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.  Their numbers have five digits or more, so longer names come later.
+    earlier = Window.orderBy(F.length("__file"), "__file").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("__file").agg(F.count("*").alias("__rows"))
              .select("__file", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__first")))
     return (rows.join(F.broadcast(files), "__file").withColumn(name, F.col("__first") + F.col("__row"))
