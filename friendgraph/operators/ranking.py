@@ -40,6 +40,20 @@ def positions_in_runs(df: DataFrame, runs: list[str], order: list[str], within:
             .drop("_first", "_offset"))
 
 
+def positions_within(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add ``position``: the 1-based place of each row of a group in ``order``.
+
+    Rows are range-partitioned on group and order together, so a group with a
+    third of all rows is spread over a third of the tasks.  The sorted rows are
+    checkpointed, as :func:`positions_by_text` explains.
+    """
+    work_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_id", 33)))
+    return positions_in_runs(ranged, [*group, "_part"], ["_part"], group).drop("_part", "_id")
+
+
 def positions_by_text(df: DataFrame, key: Column, partitions: int | None = None) -> DataFrame:
     """Add ``position``: the 1-based place of each row when ``key`` is sorted as text.
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.operators import graph, history, influence, labels, mutual, profiles, ranking
+from friendgraph.operators import graph, history, influence, labels, mutual, profiles, ranking, suggestions
 from friendgraph.session import new_folder
 from friendgraph.sources import versioned
 from friendgraph.sources.tables import load_table, publish
@@ -127,6 +127,11 @@ def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
     return ranking.top_k(counts, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")], k)
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """For every user, the ``k`` users not connected to them with whom they share the most listed friends."""
+    return suggestions.friend_suggestions(edges(spark, data_dir), k)
+
+
 def order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual-friend rows with their place in key-text order (``'10,2'`` before ``'9,3'``)."""
     rows = mutual.mutual_friends(edges(spark, data_dir))

@@ -18,6 +18,7 @@ CASES = [
     ("mutual_friends", reports.mutual_friends, reports_sql.MUTUAL_FRIENDS_SQL),
     ("mutual_friend_counts", reports.mutual_friend_counts, reports_sql.MUTUAL_FRIEND_COUNTS_SQL),
     ("top_mutual_pairs", reports.top_mutual_pairs, reports_sql.TOP_MUTUAL_PAIRS_SQL),
+    ("friend_suggestions", reports.friend_suggestions, reports_sql.FRIEND_SUGGESTIONS_SQL),
     ("order_pairs", reports.order_pairs, reports_sql.ORDER_PAIRS_SQL),
     ("triangle_count", reports.triangle_count, reports_sql.TRIANGLE_COUNT_SQL),
     ("pair_mutual_friends", reports.pair_mutual_friends, reports_sql.PAIR_MUTUAL_FRIENDS_SQL),
