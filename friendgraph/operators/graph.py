@@ -26,7 +26,7 @@ def empty_ids():
     return F.array().cast("array<bigint>")
 
 
-def _clean_links(links: DataFrame) -> DataFrame:
+def clean_links(links: DataFrame) -> DataFrame:
     """Listings with a friend other than the user themself."""
     return (links.select("user_id", "friend_id")
             .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))))
@@ -39,7 +39,7 @@ def edges_from_links(links: DataFrame) -> DataFrame:
     listings collapse into one edge.  The output is hash-partitioned on both
     columns, which the membership tests below reuse without another shuffle.
     """
-    return _clean_links(links).distinct()
+    return clean_links(links).distinct()
 
 
 def edges_from_adjacency(adjacency: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def adjacency_from_edges(edges: DataFrame) -> DataFrame:
 
 def build_adjacency(links: DataFrame) -> DataFrame:
     """Adjacency table of a friend link log: one row per user who lists anyone."""
-    return adjacency_from_edges(_clean_links(links))
+    return adjacency_from_edges(clean_links(links))
 
 
 def _pair_key(edges: DataFrame) -> tuple[Column, Column]:

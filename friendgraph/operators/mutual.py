@@ -97,6 +97,57 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
             .agg(F.count("friend_id").alias("mutual_count")))
 
 
+def _gained_friends(added: DataFrame, friends: DataFrame, listers: DataFrame) -> DataFrame:
+    """Pairs of old friends that gain a mutual friend by an added listing: ``user_a, user_b, friend_id``.
+
+    ``added`` lists ``friend_id`` for ``user_id``.  Who is a friend of the user
+    (``friends``) and lists the friend as well (``listers``) is found from the
+    shorter of the two lists.
+    """
+    sizes = [("user_id", friends, "n_friends"), ("friend_id", listers, "n_listers")]
+    for key, lists, count in sizes:
+        added = split_lookup_join(added, lists.groupBy(key).agg(F.count(F.lit(1)).alias(count)), key)
+    by_friends = F.col("n_friends") <= F.col("n_listers")
+    triple = ["user_id", "other_id", "friend_id"]
+    found = [split_lookup_join(added.where(shorter).join(lists, key).select(*triple), test, [other, "other_id"], "left_semi")
+             for shorter, lists, key, test, other in ((by_friends, friends, "user_id", listers, "friend_id"),
+                                                      (~by_friends, listers, "friend_id", friends, "user_id"))]
+    return (found[0].select(*triple).union(found[1].select(*triple))
+            .select(F.least("user_id", "other_id").alias("user_a"), F.greatest("user_id", "other_id").alias("user_b"),
+                    "friend_id").distinct())
+
+
+def mutual_count_changes(ties: DataFrame, since: int) -> DataFrame:
+    """What listings added at ``since`` add to the mutual-friend counts: ``user_a, user_b, mutual_count``.
+
+    ``ties`` has one row per user and other user they list or are listed by, with
+    the times ``lists_since`` and ``listed_since`` (null if not); all ties of both
+    sides of every added listing must be there.  Listings are never taken back, so
+    counts only grow:
+
+    * a new pair starts at zero;
+    * two users who now list each other start with all their mutual friends;
+    * a listing ``u -> f`` adds ``f`` to the pair of ``u`` and each friend of ``u``
+      who also lists ``f``.
+    """
+    both = F.col("lists_since").isNotNull() & F.col("listed_since").isNotNull()
+    fresh = both & (F.greatest("lists_since", "listed_since") == since)
+    pairs = ties.where((F.col("user_id") < F.col("other_id")) & (F.greatest("lists_since", "listed_since") == since))
+    named = [F.col("user_id").alias("user_a"), F.col("other_id").alias("user_b")]
+
+    started = ties.where(fresh)
+    edges = split_lookup_join(ties.where("lists_since IS NOT NULL"), started.select("user_id").distinct(), "user_id",
+                              "left_semi").select("user_id", F.col("other_id").alias("friend_id"))
+    begun = shared_friends(edges, started.where("user_id < other_id").select(*named))
+
+    added = ties.where(F.col("lists_since") == since).select("user_id", F.col("other_id").alias("friend_id"))
+    friends = ties.where(both & ~fresh).select("user_id", "other_id")
+    listers = ties.where("listed_since IS NOT NULL").select(F.col("user_id").alias("friend_id"), "other_id")
+    gained = _gained_friends(added, friends, listers)
+    return (_with_every_pair(pairs.select(*named), begun.unionByName(gained))
+            .groupBy(*PAIR).agg(F.count("friend_id").alias("mutual_count")))
+
+
 def pair_mutual_friends(edges: DataFrame, a: int, b: int) -> DataFrame:
     """The mutual-friends row of one pair, given in either order.
 

@@ -18,9 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friendgraph import schemas
 from friendgraph.operators import graph, history, influence, labels, mutual, profiles, ranking, suggestions
 from friendgraph.session import new_folder
-from friendgraph.sources import versioned
+from friendgraph.sources.buckets import BucketTable
 from friendgraph.sources.tables import load_table, publish
 
 # Reference date of the reports' ages.
@@ -174,19 +175,11 @@ def merge_current_profiles(spark: SparkSession, versions: DataFrame, table_root:
 
     The newest ``updated_at`` wins per user, so an older version never
     overwrites a newer one, and merging the same rows again changes nothing.
-    The merged table is committed as the next version and returned.
+    Only buckets with users in ``versions`` are rewritten.  Returns the table.
     """
-    while True:
-        latest = versioned.latest_version(spark, table_root)
-        merged = versions
-        if latest is not None:
-            merged = versioned.read_version(spark, table_root, latest).unionByName(versions)
-        version = 0 if latest is None else latest + 1
-        try:
-            versioned.commit_version(profiles.current_profiles(merged), table_root, version, replayed=False)
-        except FileExistsError:  # another merge took the number first: merge into its table
-            continue
-        return versioned.read_version(spark, table_root, version)
+    table = BucketTable(spark, table_root.rstrip("/"), schemas.MEMBERS, "user_id")
+    table.upsert(profiles.current_profiles(versions), profiles.current_profiles)
+    return table.read()
 
 
 def current_profiles(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

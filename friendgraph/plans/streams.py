@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from friendgraph import schemas
 from friendgraph.session import new_folder
-from friendgraph.sources.tables import is_folder, publish, table_path
+from friendgraph.sources.tables import is_folder, table_path
 from friendgraph.streaming import jobs
 
 
@@ -41,13 +41,12 @@ def adjacency_upsert_stream(spark: SparkSession, data_dir: str, table_root: str
 
 def current_friends_stream(spark: SparkSession, data_dir: str, table_root: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
-    """Friend lists after all listings and removals so far, stored as table ``friends`` under the table root."""
+    """Friend lists after all listings and removals so far."""
     root, cp = _locations(spark, "friends_stream", table_root, checkpoint)
     links = _stream(spark, data_dir, "friend_links", schemas.FRIEND_LINKS)
     removals = _stream(spark, data_dir, "friend_removals", schemas.FRIEND_REMOVALS)
     jobs.start_current_friends(links, removals, root, cp, available_now=True).awaitTermination()
-    stored = publish(jobs.current_friends_table(spark, root), f"{root.rstrip('/')}/friends")
-    return spark.read.parquet(stored)
+    return jobs.current_friends_table(spark, root)
 
 
 def current_profiles_stream(spark: SparkSession, data_dir: str, table_root: str | None = None,

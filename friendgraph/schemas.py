@@ -87,3 +87,27 @@ RESULTS = T.StructType([
     T.StructField("state", T.StringType(), True),
     T.StructField("min_friend_age", T.IntegerType(), True),
 ])
+
+# Who a user lists and is listed by, each since which batch of a stream.
+TIES = T.StructType([
+    T.StructField("user_id", T.LongType(), False),
+    T.StructField("other_id", T.LongType(), False),
+    T.StructField("lists_since", T.LongType(), True),
+    T.StructField("listed_since", T.LongType(), True),
+])
+
+MUTUAL_COUNTS = T.StructType([
+    T.StructField("user_a", T.LongType(), False),
+    T.StructField("user_b", T.LongType(), False),
+    T.StructField("mutual_count", T.LongType(), False),
+])
+
+# Tables that streams keep up to date, with the key by which they are stored.
+STORED = {
+    "adjacency": (ADJACENCY, "user_id"),
+    "changes": (FRIEND_CHANGES, "user_id"),
+    "friends": (ADJACENCY, "user_id"),
+    "profiles": (MEMBERS, "user_id"),
+    "ties": (TIES, "user_id"),
+    "counts": (MUTUAL_COUNTS, "user_a"),
+}

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from friendgraph import schemas
@@ -59,6 +60,22 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path.suffix("/_SUCCESS")))
 
 
+def _move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``FileExistsError`` if the target exists, however recently it appeared."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    _, from_path = _filesystem(spark, source)
+    fs, to_path = _filesystem(spark, target)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+            from_path, to_path, options)
+    except Py4JJavaError as error:
+        if fs.exists(to_path):
+            raise FileExistsError(f"{target} exists") from error
+        raise
+
+
 def publish(df: DataFrame, path: str, fmt: str = "parquet", existing: str = "replace") -> str:
     """Write ``df`` to ``path`` so that the table appears whole or not at all.
 
@@ -67,8 +84,9 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", existing: str = "rep
     that is already there: ``replace`` sets it aside, under a name that starts
     with ``_replaced-``; ``keep`` writes nothing, for replayed batches; ``fail``
     raises ``FileExistsError``.  Any other content is left alone and the call
-    fails.  A stopped run leaves only its staging folder, whose name starts
-    with ``_`` so readers skip it.
+    fails, also when another writer publishes to ``path`` at the same time.  A
+    run that was stopped or lost leaves only its staging folder, whose name starts with ``_`` so
+    readers skip it.
     """
     spark = df.sparkSession
     if existing == "keep" and is_published(spark, path):
@@ -88,7 +106,9 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", existing: str = "rep
         _, aside = _filesystem(spark, f"{parent}/_replaced-{name}-{run}")
         if not fs.rename(target, aside):
             raise OSError(f"could not set {path} aside")
-    _, staged = _filesystem(spark, staging)
-    if not fs.rename(staged, target):
-        raise OSError(f"could not move {staging} to {path}")
+    try:
+        _move_new(spark, staging, path)
+    except FileExistsError:
+        if existing != "keep" or not is_published(spark, path):
+            raise
     return path

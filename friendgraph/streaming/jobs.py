@@ -1,19 +1,21 @@
-"""Streaming maintenance of the adjacency, current-profile and mutual-count tables.
-
-Each job reads its input with Structured Streaming, and a ``foreachBatch``
-sink commits every micro-batch to change logs (:mod:`.changelog`).  The
-stream's checkpoint records which input has been consumed, and the logs are
-keyed by batch id, so a job stopped anywhere resumes without losing or
-repeating rows.  Arrival order does not matter: every merge is commutative
-(a set union, or "newest ``updated_at`` wins"), so late rows count like any
-other.
-
-Logs live under one table root:
-
-* ``edges``    distinct listings seen so far (adjacency and mutual counts);
-* ``changes``  latest listing and removal per user and friend within each batch;
-* ``profiles`` newest version per user within each batch;
-* ``counts``   recomputed mutual counts of the pairs a batch touched.
+"""Streaming maintenance of the adjacency, friend-list, profile and mutual-count tables.
+
+Each job reads its input with Structured Streaming, and a ``foreachBatch`` sink
+merges every micro-batch into stored tables (:mod:`friendgraph.sources.buckets`),
+rewriting only the buckets that the batch touches.  The stream's checkpoint
+records which input has been consumed, and commits are numbered by batch id,
+so a job stopped anywhere resumes without losing or repeating rows.  Arrival
+order does not matter: every merge is commutative (a set union, or "newest
+``updated_at`` wins"), so late rows count like any other.
+
+Tables under one root, by job:
+
+* ``adjacency``            one row per user with the friends listed;
+* ``changes``, ``friends`` latest listing and removal per user and friend, and
+  the friend lists that follow from them;
+* ``profiles``             newest version per user;
+* ``ties``, ``counts``     who lists whom since which batch, seen from both
+  sides, and the mutual counts.
 """
 
 from __future__ import annotations
@@ -24,19 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from friendgraph import schemas
 from friendgraph.operators import graph, mutual, profiles
-from friendgraph.operators.skew import split_lookup_join
-from friendgraph.session import work_dir
-from friendgraph.streaming.changelog import commit_batch, read_log
+from friendgraph.sources.buckets import BucketTable
 
-COUNTS_SCHEMA = schemas.T.StructType([
-    schemas.T.StructField("user_a", schemas.T.LongType(), False),
-    schemas.T.StructField("user_b", schemas.T.LongType(), False),
-    schemas.T.StructField("mutual_count", schemas.T.LongType(), False),
-])
 
-
-def _log(table_root: str, name: str) -> str:
-    return f"{table_root.rstrip('/')}/{name}"
+def _table(spark: SparkSession, table_root: str, name: str) -> BucketTable:
+    schema, key = schemas.STORED[name]
+    return BucketTable(spark, f"{table_root.rstrip('/')}/{name}", schema, key)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -49,31 +44,29 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-# ---------------------------------------------------------------- adjacency
-
 def adjacency_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The adjacency table merged so far: one row per user with the ascending friend set."""
-    edges = read_log(spark, _log(table_root, "edges"), schemas.EDGES).select("user_id", "friend_id")
-    return graph.adjacency_from_edges(edges)
+    return _table(spark, table_root, "adjacency").read()
+
+
+def _all_friends(lists: DataFrame) -> DataFrame:
+    """One row per user with the friends of all the user's rows."""
+    friends = F.array_sort(F.array_distinct(F.flatten(F.collect_list("friends"))))
+    return lists.groupBy("user_id").agg(friends.alias("friends"))
 
 
 def start_adjacency_upsert(links_stream: DataFrame, table_root: str, checkpoint: str,
                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Merge streamed friend listings into each user's friend set.
 
-    Null and self listings are ignored and repeats count once; every batch
-    commits its distinct new listings to the ``edges`` log.
+    Null and self listings are ignored and repeats count once.
     """
-    edges_log = _log(table_root, "edges")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(graph.edges_from_links(batch), edges_log, batch_id)
+        _table(batch.sparkSession, table_root, "adjacency").upsert(graph.build_adjacency(batch), _all_friends, batch_id)
 
     return _start(links_stream, merge, checkpoint, available_now, processing_time)
 
 
-# ---------------------------------------------------------- current friends
-
 def _latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("user_id", "friend_id").agg(
         F.max("linked_at").alias("linked_at"), F.max("removed_at").alias("removed_at"))
@@ -81,9 +74,7 @@ def _latest_changes(changes: DataFrame) -> DataFrame:
 
 def current_friends_table(spark: SparkSession, table_root: str) -> DataFrame:
     """One row per user with friends left: those whose latest listing is later than their latest removal."""
-    latest = _latest_changes(read_log(spark, _log(table_root, "changes"), schemas.FRIEND_CHANGES))
-    listed = F.col("linked_at").isNotNull() & (F.col("removed_at").isNull() | (F.col("linked_at") > F.col("removed_at")))
-    return graph.adjacency_from_edges(latest.where(listed))
+    return _table(spark, table_root, "friends").read()
 
 
 def start_current_friends(links_stream: DataFrame, removals_stream: DataFrame, table_root: str, checkpoint: str,
@@ -92,101 +83,69 @@ def start_current_friends(links_stream: DataFrame, removals_stream: DataFrame, t
 
     Both streams feed one query, so one checkpoint covers them.  Only the latest
     times matter, so rows may repeat, come late or arrive in any order, a
-    removal before its listing included.
+    removal before its listing included.  Users left without friends lose their row.
     """
     never = F.lit(None).cast("timestamp")
     changes = (links_stream.select("user_id", "friend_id", "linked_at", never.alias("removed_at"))
                .unionByName(removals_stream.select("user_id", "friend_id", never.alias("linked_at"), "removed_at"))
                .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))))
-    changes_log = _log(table_root, "changes")
+    listed = F.col("linked_at").isNotNull() & (F.col("removed_at").isNull() | (F.col("linked_at") > F.col("removed_at")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(_latest_changes(batch), changes_log, batch_id)
+        latest, friends = (_table(batch.sparkSession, table_root, name) for name in ("changes", "friends"))
+        touched = latest.upsert(_latest_changes(batch), _latest_changes, batch_id)
+        left = latest.read(touched, before=batch_id + 1).where(listed)
+        friends.replace(graph.adjacency_from_edges(left), touched, batch_id)
 
     return _start(changes, merge, checkpoint, available_now, processing_time)
 
 
-# ----------------------------------------------------------------- profiles
-
 def current_profiles_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-profile table merged so far: the newest version per user."""
-    versions = read_log(spark, _log(table_root, "profiles"), schemas.MEMBERS).drop("batch")
-    return profiles.current_profiles(versions)
+    return _table(spark, table_root, "profiles").read()
 
 
 def start_current_profiles(members_stream: DataFrame, table_root: str, checkpoint: str,
                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Upsert streamed profile versions by user; an older version never replaces a newer one.
-
-    Each batch commits only its newest version per user; the table keeps, per
-    user, the version with the latest ``updated_at`` across all batches, so a
-    late older version loses whenever it arrives.
-    """
-    profiles_log = _log(table_root, "profiles")
-
+    """Upsert streamed profile versions by user; a late older version never replaces a newer one."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(profiles.current_profiles(batch), profiles_log, batch_id)
+        _table(batch.sparkSession, table_root, "profiles").upsert(
+            profiles.current_profiles(batch), profiles.current_profiles, batch_id)
 
     return _start(members_stream, merge, checkpoint, available_now, processing_time)
 
 
-# ------------------------------------------------------------ mutual counts
-
 def mutual_counts_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Mutual counts of every pair seen so far: each pair's most recent recomputation."""
-    counts = read_log(spark, _log(table_root, "counts"), COUNTS_SCHEMA)
-    return (counts.groupBy("user_a", "user_b")
-            .agg(F.max_by("mutual_count", "batch").alias("mutual_count")))
+    """Mutual counts of every pair seen so far."""
+    return _table(spark, table_root, "counts").read()
 
 
-def touched_pair_counts(all_edges: DataFrame, changed_users: DataFrame) -> DataFrame:
-    """Exact mutual counts of every pair with an endpoint in ``changed_users``.
+def _first_times(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("user_id", "other_id").agg(
+        F.min("lists_since").alias("lists_since"), F.min("listed_since").alias("listed_since"))
 
-    A pair's count depends only on its two users' friend sets, so a batch
-    changes exactly the pairs of users whose sets grew.  Those pairs are
-    recounted from the edges of the changed users and their neighbours, which
-    hold both friend sets of every such pair in full.  The lookups of edges
-    by user can be split at the hub, which keys a large share of them.
-    """
-    changed = changed_users.select("user_id").distinct()
-    listed_by_changed = split_lookup_join(all_edges, changed, "user_id", how="left_semi")
-    listing_changed = split_lookup_join(all_edges, changed.withColumnRenamed("user_id", "friend_id"),
-                                        "friend_id", how="left_semi")
-    neighbours = (listed_by_changed.select(F.col("friend_id").alias("user_id"))
-                  .unionByName(listing_changed.select("user_id"))
-                  .unionByName(changed)
-                  .distinct())
-    # Written once to the checkpoint folder: the count below reads these edges several times.
-    work_dir(all_edges.sparkSession)
-    local_edges = split_lookup_join(all_edges, neighbours, "user_id", how="left_semi").checkpoint(eager=True)
-    counts = mutual.mutual_friend_counts(local_edges)
-    by_a = counts.join(changed.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
-    by_b = counts.join(changed.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi")
-    return by_a.unionByName(by_b).distinct()
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_a", "user_b").agg(F.sum("mutual_count").alias("mutual_count"))
 
 
 def start_mutual_counts(links_stream: DataFrame, table_root: str, checkpoint: str,
                         available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Keep mutual-friend counts current as listings stream in.
 
-    Every batch commits its new distinct listings to the ``edges`` log, then
-    recounts the pairs of users whose friend sets changed (using all edges
-    up to and including this batch) and commits those counts to ``counts``.
-    Repeated and late listings count once.
+    Every batch adds its listings to both users' ties.  Those that are new then
+    change the counts of the pairs they concern and of no others, so a new
+    listing of a hub costs about as much as any other.  Repeated and late
+    listings count once.
     """
-    edges_log = _log(table_root, "edges")
-    counts_log = _log(table_root, "counts")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_edges = graph.edges_from_links(batch)
-        commit_batch(new_edges, edges_log, batch_id)
-        all_edges = (read_log(spark, edges_log, schemas.EDGES)
-                     .where(F.col("batch") <= batch_id)
-                     .select("user_id", "friend_id")
-                     .distinct())
-        changed = read_log(spark, edges_log, schemas.EDGES).where(F.col("batch") == batch_id)
-        commit_batch(touched_pair_counts(all_edges, changed), counts_log, batch_id)
+        ties, counts = (_table(batch.sparkSession, table_root, name) for name in ("ties", "counts"))
+        edges, now, no = graph.clean_links(batch), F.lit(batch_id).cast("long"), F.lit(None).cast("long")
+        added = (edges.select("user_id", F.col("friend_id").alias("other_id"), now.alias("lists_since"),
+                              no.alias("listed_since"))
+                 .union(edges.select("friend_id", "user_id", no, now)))
+        touched = ties.upsert(added, _first_times, batch_id)
+        counts.upsert(mutual.mutual_count_changes(ties.read(touched, before=batch_id + 1), batch_id), _summed, batch_id)
 
     return _start(links_stream, merge, checkpoint, available_now, processing_time)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from friendgraph import schemas
 from friendgraph.operators import graph, mutual, profiles
-from friendgraph.streaming import changelog, jobs
+from friendgraph.streaming import jobs
 from tests.conftest import rows_of_spark, scale_dir
 
 PARTS = 4
@@ -63,7 +63,8 @@ def test_mutual_counts_stream_resumes_to_batch_result(spark, scratch_dir, scale)
 
     expected = rows_of_spark(mutual.mutual_friend_counts(graph.edges_from_links(links)))
     assert rows_of_spark(jobs.mutual_counts_table(spark, root)) == expected
-    assert len(os.listdir(os.path.join(root, "counts"))) >= PARTS + 1
+    versions = [v for v in os.listdir(os.path.join(root, "counts", "versions")) if v.startswith("v=")]
+    assert len(versions) == PARTS + 1
 
 
 def test_adjacency_stream_resumes_to_batch_result(spark, scratch_dir):
@@ -93,20 +94,3 @@ def test_profiles_stream_keeps_newest_when_older_versions_arrive_late(spark, scr
                  root, checkpoint)
     assert rows_of_spark(jobs.current_profiles_table(spark, root)) == \
         rows_of_spark(profiles.current_profiles(members))
-
-
-def test_replayed_batch_is_not_applied_twice(spark, scratch_dir):
-    log_root = os.path.join(scratch_dir, "log")
-    first = spark.createDataFrame([(1, 2), (2, 1)], schemas.EDGES)
-    changelog.commit_batch(first, log_root, 0)
-    # A replay of batch 0 after a failure brings the same rows again.
-    changelog.commit_batch(first, log_root, 0)
-    changelog.commit_batch(spark.createDataFrame([(1, 3)], schemas.EDGES), log_root, 1)
-    rows = rows_of_spark(changelog.read_log(spark, log_root, schemas.EDGES))
-    assert rows == [(1, 2, 0), (1, 3, 1), (2, 1, 0)]
-
-
-def test_empty_log_reads_as_empty_table(spark, scratch_dir):
-    empty = changelog.read_log(spark, os.path.join(scratch_dir, "nothing"), schemas.EDGES)
-    assert empty.count() == 0
-    assert empty.columns == ["user_id", "friend_id", "batch"]
