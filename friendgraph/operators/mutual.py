@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import empty_ids, out_degrees, pair_degrees, pair_listings
 from friendgraph.operators.skew import split_lookup_join
+from friendgraph.session import work_dir
 
 PAIR = ["user_a", "user_b"]
+# Pairs counted first, per pair wanted, when only those with the most mutual friends are asked for.
+FIRST_LOOK = 100
 
 
 def _both_list(pairs: DataFrame) -> DataFrame:
@@ -91,10 +94,36 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     Columns: ``user_a, user_b, mutual_count``.  Counting happens on the long
     form, so no list is ever built.
     """
-    pairs = pair_degrees(edges)
+    return count_pairs(edges, pair_degrees(edges))
+
+
+def pairs_within_reach(edges: DataFrame, k: int) -> DataFrame:
+    """The pairs that can be among the ``k`` with the most mutual friends, with their degrees.
+
+    A pair has fewer mutual friends than either side has friends.  The pairs for
+    which this bound is highest are counted first, ``FIRST_LOOK`` times ``k`` of
+    them.  Their ``k``-th best count is a mark that all others must be able to reach.
+    """
+    both = F.col("degree_a").isNotNull() & F.col("degree_b").isNotNull()
+    work_dir(edges.sparkSession)
+    pairs = pair_degrees(edges).withColumn("most", F.when(both, F.least("degree_a", "degree_b") - 1).otherwise(0)).checkpoint()
+    likely = pairs.orderBy(F.desc("most"), *PAIR).limit(FIRST_LOOK * k)
+    best = count_pairs(edges, likely).orderBy(F.desc("mutual_count")).limit(k)
+    mark = best.agg(F.min("mutual_count").alias("count"), F.count(F.lit(1)).alias("pairs")).first()
+    return pairs.where(F.col("most") >= (mark["count"] if mark["pairs"] == k else 0)).drop("most")
+
+
+def highest_counts(edges: DataFrame, k: int) -> DataFrame:
+    """:func:`mutual_friend_counts` of at least the ``k`` pairs with the most mutual friends, ties included."""
+    work_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    return count_pairs(edges, pairs_within_reach(edges, k))
+
+
+def count_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` of ``pairs``, which carry their degrees (:func:`pair_degrees`)."""
     return (_with_every_pair(pairs, shared_friends(edges, degrees=pairs))
-            .groupBy(*PAIR)
-            .agg(F.count("friend_id").alias("mutual_count")))
+            .groupBy(*PAIR).agg(F.count("friend_id").alias("mutual_count")))
 
 
 def _gained_friends(added: DataFrame, friends: DataFrame, listers: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph import schemas
-from friendgraph.operators import graph, history, influence, labels, mutual, profiles, ranking, suggestions
+from friendgraph.operators import (chains, cores, graph, history, influence, labels, mutual, profiles, ranking,
+                                   suggestions)
 from friendgraph.session import new_folder
 from friendgraph.sources.buckets import BucketTable
 from friendgraph.sources.tables import load_table, publish
@@ -106,6 +107,22 @@ def friendship_periods(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
+def shared_friend_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each friend was a mutual friend of two connected users: the mutual friends at any past date."""
+    return history.shared_friend_periods(friendship_periods(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits in the graph's core, to tell well-knit members from loosely attached accounts."""
+    return cores.core_numbers(edges(spark, data_dir))
+
+
+def connection_distance(spark: SparkSession, data_dir: str, skip: tuple[int, ...] = (WELCOME_ACCOUNT,)) -> DataFrame:
+    """Steps between the users of every submitted pair lookup, not by way of the welcome account that joins all."""
+    requests = load_table(spark, data_dir, "pair_requests")
+    return chains.connection_distance(requests, edges(spark, data_dir), list(skip))
+
+
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual.mutual_friends(edges(spark, data_dir))
 
@@ -124,7 +141,7 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` pairs with the most mutual friends; ties by ascending ids."""
-    counts = mutual.mutual_friend_counts(edges(spark, data_dir))
+    counts = mutual.highest_counts(edges(spark, data_dir), k)
     return ranking.top_k(counts, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")], k)
 
 

@@ -274,3 +274,18 @@ shared AS (
 )
 SELECT user_id, rank, suggested_id, shared_count FROM ranked WHERE rank <= 10
 """
+
+SHARED_FRIEND_PERIODS_SQL = f"""
+WITH p AS ({FRIENDSHIP_PERIODS_SQL}),
+shared AS (
+  SELECT ab.user_id AS user_a, ab.friend_id AS user_b, af.friend_id,
+         greatest(ab.listed_from, ba.listed_from, af.listed_from, bf.listed_from) AS shared_from,
+         least(ab.listed_until, ba.listed_until, af.listed_until, bf.listed_until) AS shared_until
+  FROM p ab
+  JOIN p ba ON ba.user_id = ab.friend_id AND ba.friend_id = ab.user_id
+  JOIN p af ON af.user_id = ab.user_id
+  JOIN p bf ON bf.user_id = ab.friend_id AND bf.friend_id = af.friend_id
+  WHERE ab.user_id < ab.friend_id
+)
+SELECT * FROM shared WHERE shared_until IS NULL OR shared_from < shared_until
+"""

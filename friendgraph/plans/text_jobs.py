@@ -176,7 +176,7 @@ def top_mutual_pairs_job(spark: SparkSession, data_dir: str, k: int = TOP_K,
                          output: str | None = None) -> DataFrame:
     """The ``k`` pairs with the most mutual friends from the adjacency text, as ``pair_count`` lines."""
     path = output or new_folder(spark, "top_mutual_pairs")
-    counts = mutual.mutual_friend_counts(text_edges(spark, data_dir))
+    counts = mutual.highest_counts(text_edges(spark, data_dir), k)
     order = [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")]
     best = ranking.top_k(counts, order, k).orderBy("rank")
     text.write_results(best, path, "pair_count", single_file=True)
