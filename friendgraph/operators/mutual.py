@@ -208,13 +208,21 @@ def mutual_graph_edges(edges: DataFrame) -> DataFrame:
 def triangle_count(edges: DataFrame) -> DataFrame:
     """Number of triangles of mutual friendships, as one row ``triangles``.
 
-    On the graph of mutual friendships each triangle contributes one mutual
-    friend to each of its three pairs, so the count is the sum of mutual
-    counts over that graph divided by three.
+    Every friendship points from the user with fewer friends to the one with
+    more (the smaller id first on a tie).  A triangle then has one user who points
+    to both others, and is found once, from there.  Nobody points to more than the
+    square root of twice the number of friendships, hubs included.
     """
-    mutual = mutual_graph_edges(edges)
-    total = shared_friends(mutual).agg(F.count(F.lit(1)).alias("n"))
-    return total.select(F.expr("CAST(n DIV 3 AS BIGINT)").alias("triangles"))
+    sides = [F.struct(F.col(f"degree_{x}").alias("degree"), F.col(f"user_{x}").alias("user_id")) for x in "ab"]
+    arrows = (pair_degrees(mutual_graph_edges(edges)).select(F.least(*sides).alias("start"), F.greatest(*sides).alias("end"))
+              .select("start.user_id", F.col("end.user_id").alias("friend_id"), "end.degree"))
+    others = arrows.select("user_id", F.col("friend_id").alias("other_id"), F.col("degree").alias("other_degree"))
+    corners = (arrows.join(others, "user_id")
+               .where((F.col("degree") < F.col("other_degree"))
+                      | ((F.col("degree") == F.col("other_degree")) & (F.col("friend_id") < F.col("other_id"))))
+               .select(F.col("friend_id").alias("user_id"), F.col("other_id").alias("friend_id")))
+    return (split_lookup_join(corners, arrows.select("user_id", "friend_id"), ["user_id", "friend_id"])
+            .agg(F.count(F.lit(1)).alias("triangles")))
 
 
 def approx_mutual_counts(edges: DataFrame) -> DataFrame:

@@ -202,25 +202,29 @@ def mutual_friend_profiles_job(spark: SparkSession, data_dir: str, a: int | None
     return answer.select("user_a", "user_b", "labels", "line")
 
 
-def _youngest_friend_summaries(spark: SparkSession, data_dir: str, as_of: str | dt.date) -> DataFrame:
-    people = text_profiles(spark, data_dir)
-    youngest = profiles.min_friend_age(profiles.friend_ages(text_edges(spark, data_dir), people, as_of))
-    return profiles.users_with_friends(youngest, people)
+def _youngest_friend_summaries(edges: DataFrame, people: DataFrame, as_of: str | dt.date) -> DataFrame:
+    return profiles.users_with_friends(profiles.min_friend_age(profiles.friend_ages(edges, people, as_of)), people)
 
 
-def user_summaries_job(spark: SparkSession, data_dir: str, as_of: str | dt.date = REPORT_DATE,
-                       output: str | None = None) -> DataFrame:
+def user_summaries_job(spark: SparkSession, data_dir: str | None = None, as_of: str | dt.date = REPORT_DATE,
+                       output: str | None = None, adjacency: str | None = None, userdata: str | None = None) -> DataFrame:
     """Every user's contact fields and youngest friend's age from the text inputs, as ``user_summary`` lines.
 
-    Users with a kept adjacency line or a profile all get a line, which ends
-    after the tab when they have no profile or no friend of known age.
+    ``adjacency`` and ``userdata`` are the folders of the two text inputs, by
+    default those in ``data_dir``.  Users with a kept adjacency line or a profile
+    all get a line, which ends after the tab when they have no profile or no
+    friend of known age.
     :func:`friendgraph.plans.chains.rank_saved_summaries` ranks the folder.
     """
     path = output or new_folder(spark, "user_summaries")
-    listing = text.adjacency_line_lists(adjacency_lines(spark, data_dir), on_error="drop").select("user_id")
-    users = listing.unionByName(text_profiles(spark, data_dir).select("user_id")).distinct()
+    lists = text.read_lines(spark, adjacency) if adjacency else adjacency_lines(spark, data_dir)
+    people_lines = text.read_lines(spark, userdata) if userdata else profile_lines(spark, data_dir)
+    people = profiles.dedupe_profiles(text.read_profiles(people_lines, on_error="drop"))
+    listing = text.adjacency_line_lists(lists, on_error="drop").select("user_id")
+    users = listing.unionByName(people.select("user_id")).distinct()
     work_dir(spark)
-    summaries = (users.join(_youngest_friend_summaries(spark, data_dir, as_of), "user_id", "left")
+    summary = _youngest_friend_summaries(text.adjacency_edges(lists, on_error="drop"), people, as_of)
+    summaries = (users.join(summary, "user_id", "left")
                  .select("user_id", "min_friend_age", text.format_line("user_summary").alias("line")).checkpoint())
     text.write_lines(summaries.select("line"), path)
     return summaries
@@ -234,7 +238,7 @@ def youngest_friend_ranking_job(spark: SparkSession, data_dir: str, as_of: str |
     most ``k`` rows) and returned with the line written for each row.
     """
     path = output or new_folder(spark, "youngest_friend_ranking")
-    summary = _youngest_friend_summaries(spark, data_dir, as_of)
+    summary = _youngest_friend_summaries(text_edges(spark, data_dir), text_profiles(spark, data_dir), as_of)
     work_dir(spark)
     ranked = (ranking.top_k(summary, [F.desc("min_friend_age"), F.asc("user_id")], k)
               .withColumn("line", text.format_line("ranked_summary"))

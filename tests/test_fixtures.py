@@ -151,3 +151,22 @@ def test_ranked_summary_line(spark):
         "\tWilma,12 Example Lane,Springfield,Oregon,88.0"
     assert row.select(text.format_line("user_summary")).first()[0] == \
         "1\tWilma,12 Example Lane,Springfield,Oregon,88.0"
+
+
+def test_pairs_and_friend_lists_by_hand(spark):
+    """1 and 2 list each other, 3 lists 1 but not the reverse, and 2 lists itself and nobody (null)."""
+    links = spark.createDataFrame([(2, 1), (1, 2), (1, 2), (3, 1), (2, None), (2, 2), (2, 9)], "user_id long, friend_id long")
+    edges = graph.edges_from_links(links)
+    assert rows_of_spark(graph.friend_pairs(edges)) == [(1, 2), (1, 3), (2, 9)]
+    assert rows_of_spark(graph.pair_friend_lists(edges)) == [
+        (1, 2, (2,), (1, 9)), (1, 3, None, (1,)), (2, 9, (1, 9), None)]
+
+
+def test_profile_views_by_hand(spark):
+    people = [(1, " Ada", "1 Ash St", "Akron", "Ohio", "1990-03-01"), (2, "Bo", None, None, None, None),
+              (3, None, "3 Cove St", "Cary", "Iowa", "2000-02-29")]
+    table = spark.createDataFrame(people, "user_id long, first_name string, address string, city string, state string, "
+                                          "birth_date string").withColumn("birth_date", F.to_date("birth_date"))
+    views = profiles.project_profiles(table).orderBy("user_id").collect()
+    assert [r.label for r in views] == [" Ada:Ohio", "Bo:", ":Iowa"]
+    assert [(r.user_id, r.first_name, r.address, r.city, r.state, r.birth_date and str(r.birth_date)) for r in views] == people

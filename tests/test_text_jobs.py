@@ -76,3 +76,23 @@ def test_saved_summaries_can_be_ranked(spark, scratch_dir):
     ranked = chains.rank_saved_summaries(spark, scratch_dir, k=3, saved=saved).orderBy("rank").collect()
     assert [r.line for r in ranked] == ["\tDi,4 Sample Street,Town,State4,45.0", "\tCy,3 Sample Street,Town,State3,35.0",
                                         "\tAda,1 Sample Street,Town,State1,25.0"]
+
+
+def test_summaries_take_two_folders(spark, scratch_dir):
+    _deliver_text(scratch_dir)
+    rows = text_jobs.user_summaries_job(spark, as_of="2025-02-28", adjacency=f"{scratch_dir}/adjacency_lines",
+                                        userdata=f"{scratch_dir}/profile_lines").collect()
+    assert sorted((r.user_id, r.min_friend_age) for r in rows if r.min_friend_age) == [(1, 25), (2, 25), (3, 35), (4, 45)]
+
+
+def test_saved_pairs_by_hand(spark, scratch_dir):
+    """Made-up saved lines: tied counts, a line that lost its tab, a pair saved twice and an id without a profile."""
+    _deliver_text(scratch_dir)
+    saved = [("pair_count", "2,3\t5"), ("pair_count", "1,9\t5"), ("pair_count", "1,2\t7"), ("pair_count", "4,5"),
+             ("pair_count", "1,3\t0"), ("pair_list", "1,2\t4,3"), ("pair_list", "1,2\t3,99"), ("pair_list", "1,3\t"),
+             ("pair_list", "2,3\t99"), ("user_summary", "1\tAda,x,y,z,25.0")]
+    spark.createDataFrame(saved, "layout string, line string").write.parquet(f"{scratch_dir}/saved_results.parquet")
+    ranked = chains.rank_saved_counts(spark, scratch_dir, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in ranked] == [(1, 1, 2, 7, "1,2\t7"), (2, 1, 9, 5, "1,9\t5"), (3, 2, 3, 5, "2,3\t5")]
+    labelled = chains.label_saved_pairs(spark, scratch_dir).collect()
+    assert [(r.user_a, r.user_b, r.labels) for r in labelled] == [(1, 2, ["Cy:State3", "Di:State4"])]
