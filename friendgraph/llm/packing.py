@@ -49,7 +49,8 @@ class WordEncoder:
     The tokenizer always starts a new token at a space before a visible
     character, so each distinct word needs encoding once.  New words are
     encoded as one text, whose tokens with a leading space show where each
-    word starts.
+    word starts.  A text that holds one of the tokenizer's added tokens, such as
+    ``<|endoftext|>``, is encoded whole, so that the token is found.
     """
 
     def __init__(self, definition: str):
@@ -62,6 +63,8 @@ class WordEncoder:
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         for token, at in self.tokenizer.get_vocab().items():
             self.starts[at] = token.startswith(space)
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -79,8 +82,16 @@ class WordEncoder:
         self.known.update(zip(rest, (x.tobytes() for x in self._encode([" " + w for w in rest])), strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        whole = [i for i, t in enumerate(texts) if self.added.search(t)]
         split = [(_WORD_START.split if _ODD_SPACE.search(t) else lambda t: t.split(" "))(t) for t in texts]
+        for i in whole:
+            split[i] = [""]
         firsts = self._encode([words.pop(0) for words in split])
+        if whole:
+            self.tokenizer.encode_special_tokens = False
+            for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
+                firsts[i] = ids
+            self.tokenizer.encode_special_tokens = True
         distinct = set().union(*split)
         new = distinct.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
@@ -115,12 +126,14 @@ def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, with_id
 
     With ``order``, the pieces have that column of their document as ``place``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps what it was sent, so its tasks share one encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids + ", place long" * bool(order)
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(shared.value)
+        held = shared.value
+        encode = held["encoder"] = held.get("encoder") or WordEncoder(held["definition"])
         for batch in batches:
             rows: list[tuple] = []
             found = ((d, x + end) for docs, texts in encoded(batch, encode) for d, x in zip(docs, texts, strict=True))
