@@ -265,12 +265,12 @@ shared AS (
   SELECT a.user_id, b.user_id AS suggested_id, count(*) AS shared_count
   FROM e a JOIN e b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
   GROUP BY 1, 2
+), connected AS (
+  SELECT user_id, friend_id AS suggested_id FROM e UNION SELECT friend_id, user_id FROM e
 ), ranked AS (
   SELECT user_id, suggested_id, shared_count,
          CAST(row_number() OVER (PARTITION BY user_id ORDER BY shared_count DESC, suggested_id) AS INTEGER) AS rank
-  FROM shared s
-  WHERE NOT EXISTS (SELECT 1 FROM e WHERE (e.user_id = s.user_id AND e.friend_id = s.suggested_id)
-                                       OR (e.user_id = s.suggested_id AND e.friend_id = s.user_id))
+  FROM shared ANTI JOIN connected USING (user_id, suggested_id)
 )
 SELECT user_id, rank, suggested_id, shared_count FROM ranked WHERE rank <= 10
 """
