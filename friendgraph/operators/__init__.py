@@ -1,5 +1,8 @@
 """DataFrame operators of the friendship graph."""
 
+from friendgraph.operators.chains import connection_distance
+from friendgraph.operators.cores import core_numbers
+from friendgraph.operators.duplicates import similar_accounts
 from friendgraph.operators.graph import (
     adjacency_from_edges,
     build_adjacency,
@@ -14,7 +17,7 @@ from friendgraph.operators.graph import (
     pair_listings,
     reciprocity_by_channel,
 )
-from friendgraph.operators.history import friendship_periods
+from friendgraph.operators.history import friendship_periods, shared_friend_periods
 from friendgraph.operators.influence import influence_scores
 from friendgraph.operators.labels import (
     answer_pair_requests,
@@ -42,6 +45,7 @@ from friendgraph.operators.profiles import (
     users_with_friends,
 )
 from friendgraph.operators.ranking import positions_by_text, top_k
+from friendgraph.operators.suggestions import friend_suggestions
 
 __all__ = [
     "adjacency_from_edges", "answer_pair_requests", "approx_mutual_counts", "build_adjacency",
@@ -51,4 +55,5 @@ __all__ = [
     "degree_distribution", "one_sided_pairs", "out_degrees", "pair_degrees", "pair_friend_lists", "pair_listings", "reciprocity_by_channel",
     "pair_mutual_friends", "positions_by_text", "project_profiles", "shared_friends", "top_k",
     "triangle_count", "user_ages", "users_with_friends",
+    "connection_distance", "core_numbers", "friend_suggestions", "shared_friend_periods", "similar_accounts",
 ]
