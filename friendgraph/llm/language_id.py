@@ -170,7 +170,7 @@ class DocumentPooler:
         if new:
             self._learn(sorted(new))
         for own in words:
-            if own:
+            if any(c.isalpha() for word in own for c in word):  # signs such as ½ and ² count as parts of words
                 total = self.sums[np.fromiter(map(self.known.__getitem__, own), "i8", len(own))].sum(axis=0)
                 yield total[:-1] / total[-1]
             else:
