@@ -29,6 +29,8 @@ WORD_CHARS = 16
 WORDS = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")
 #: Distinct words a task remembers, and characters of text it works on at a time.
 KNOWN_WORDS, STRETCH = 400_000, 2_000_000
+#: Words the network reads together.  Its states of 1,024 words take about 20 MB.
+WORDS_AT_ONCE = 1024
 UNDETERMINED = "und"
 
 
@@ -152,8 +154,8 @@ class DocumentPooler:
             by_length.setdefault(len(word.encode()), []).append(word)
         found = [self.sums]
         for length, same in by_length.items():
-            for start in range(0, len(same), 8192):
-                some = same[start:start + 8192]
+            for start in range(0, len(same), WORDS_AT_ONCE):
+                some = same[start:start + WORDS_AT_ONCE]
                 rows = np.frombuffer("".join(some).encode(), "u1").reshape(len(some), length)
                 sums = self.tagger.probabilities(rows).sum(axis=0)
                 found.append(np.column_stack([sums, np.full(len(some), length)]))
