@@ -4,9 +4,9 @@ A document is the set of its distinct five-word shingles; two documents are
 linked when their sets' Jaccard similarity reaches the threshold.  All sets are
 put in one order, rarest shingles first.  Two similar sets must then share a
 shingle within the first quarter of their shingles (the prefix), so only prefixes are
-joined.  Lengths, positions of the shared shingle and the sizes of eight
-sections of each set rule out most pairs; the rest are compared text by text,
-once per pair.
+joined.  Lengths, positions of the shared shingle and the sizes of small
+sections of each set rule out nearly all other pairs; the rest are compared text
+by text, once per pair.
 
 Documents with equal sets are one node.  A shingle that many near copies share
 would give a pair for every two of them, so each shingle first links its
@@ -31,8 +31,10 @@ WORDS, PERCENT = 5, 75
 CLASSES = 1 << 16
 #: Most 64-bit words of the filter for documents whose text is needed.
 FILTER_WORDS = 1 << 18
-SECTIONS = 8
-_STRETCH = 1 << 20
+#: Fewest sections of the range of hashes in which a set's shingles are counted; large sets have one per 2 to 4 shingles.
+SECTIONS = 128
+#: Characters of text a task works on at a time.
+_STRETCH = 1 << 18
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 63, WORDS, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -93,6 +95,21 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_scramble(shingles + _BASE).sum(dtype="u8").astype("i8"))
 
 
+def section_sizes(shingles: np.ndarray) -> bytes:
+    """Shingles in each of equal sections of the range of hashes, up to 255."""
+    bits = max(SECTIONS.bit_length() - 1, (len(shingles) // 4).bit_length())
+    places = (shingles >> np.uint64(64 - bits)).astype("i8")
+    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype("u1").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Shingles, at least, that only one of two sets holds, by their :func:`section_sizes`."""
+    own, other = np.frombuffer(a, "u1").astype("i8"), np.frombuffer(b, "u1").astype("i8")
+    n = min(len(own), len(other))
+    own, other = (x if len(x) == n else np.minimum(x.reshape(n, -1).sum(axis=1), 255) for x in (own, other))
+    return int(np.abs(own - other).sum())
+
+
 def _in_stretches(batch: pa.RecordBatch) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and shingle sets of a batch of (doc_id, text), some at a time."""
     ids, texts, size = [], [], 0
@@ -108,9 +125,9 @@ def _in_stretches(batch: pa.RecordBatch) -> Iterator[tuple[list, list[np.ndarray
 
 def _profiles(docs: DataFrame) -> DataFrame:
     """Per document its set's size, number and section sizes; and, as extra rows, counts of shingles by class."""
-    schema = "doc_id long, n long, set_id long, low long, high long, counts array<long>"
+    schema = "doc_id long, n long, set_id long, sizes binary, counts array<long>"
     names = [x.split()[0] for x in schema.split(", ")]
-    shift = np.uint64(64 - SECTIONS.bit_length() + 1)
+    kinds = [pa.int64()] * 3 + [pa.binary(), pa.list_(pa.int64())]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES, "i8")
@@ -118,16 +135,14 @@ def _profiles(docs: DataFrame) -> DataFrame:
             rows = []
             for ids, sets in _in_stretches(batch):
                 for doc, own in zip(ids, sets, strict=True):
-                    sizes = np.minimum(np.bincount((own >> shift).astype("i8"), minlength=SECTIONS), 0x7FFF)
-                    low, high = (int((half << np.arange(0, 64, 16)).sum()) for half in (sizes[:4], sizes[4:]))
-                    rows.append((doc, len(own), set_id(own) if len(own) and doc is not None else None, low, high, None))
+                    node = set_id(own) if len(own) and doc is not None else None
+                    rows.append((doc, len(own), node, section_sizes(own), None))
                 if sets:
                     counts += np.bincount(np.concatenate(sets).astype("i8") & (CLASSES - 1), minlength=CLASSES)
-            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
         if counts.any():
-            yield pa.record_batch([pa.array([None], k) for k in kinds[:5]] + [pa.array([counts], kinds[5])], names=names)
+            yield pa.record_batch([pa.array([None], k) for k in kinds[:4]] + [pa.array([counts], kinds[4])], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
@@ -169,7 +184,7 @@ class _Verifier:
     def __init__(self, docs: DataFrame, sets: DataFrame, percent: int):
         self.docs, self.percent = docs.select(F.col("doc_id").cast("long"), "text"), percent
         self.nodes = settled(sets.where("set_id is not null").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n", "low", "high"))))
+            F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n", "sizes"))))
 
     def _needed(self, pairs: DataFrame) -> DataFrame:
         """Documents that may be in ``pairs``, by a filter of bounded size that lets none of them slip."""
@@ -196,13 +211,15 @@ class _Verifier:
         for side in "ab":
             found = found.join(self.nodes.select(
                 F.col("set_id").alias(side), F.col("doc").alias(f"doc_{side}"), F.col("n").alias(f"n_{side}"),
-                F.array("low", "high").alias(f"sizes_{side}")), side)
-        apart = sum((F.abs((F.shiftright(F.col("sizes_a")[half], shift).bitwiseAND(0x7FFF))
-                           - (F.shiftright(F.col("sizes_b")[half], shift).bitwiseAND(0x7FFF)))
-                     for half in (0, 1) for shift in range(0, 64, 16)), F.lit(0))
+                F.col("sizes").alias(f"sizes_{side}")), side)
+
+        @F.arrow_udf("long")
+        def apart(a: pa.Array, b: pa.Array) -> pa.Array:
+            return pa.array(map(least_difference, a.to_pylist(), b.to_pylist()), pa.int64())
+
         n, m = F.col("n_a"), F.col("n_b")
-        found = settled(found.where((100 * F.least(n, m) >= percent * F.greatest(n, m))
-                                    & (apart <= n + m - 2 * _least_overlap(n, m, percent)))
+        found = settled(found.where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+                        .where(apart("sizes_a", "sizes_b") <= n + m - 2 * _least_overlap(n, m, percent))
                         .select("a", "b", "doc_a", "doc_b"))
 
         @F.arrow_udf("boolean")
