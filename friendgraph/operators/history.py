@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendgraph.operators.skew import split_lookup_join
@@ -65,3 +67,26 @@ def shared_friend_periods(periods: DataFrame) -> DataFrame:
     lookup = periods.withColumnRenamed("user_id", "other")
     return (_while_both(split_lookup_join(candidates, lookup, ["other", "friend_id"]))
             .select("user_a", "user_b", "friend_id", F.col("since").alias("shared_from"), F.col("until").alias("shared_until")))
+
+
+def _month(time: str) -> Column:
+    """First day of the calendar month in UTC."""
+    return F.trunc(F.to_utc_timestamp(time, F.current_timezone()), "month")
+
+
+def friendship_retention(periods: DataFrame, last_month: dt.date) -> DataFrame:
+    """Of the friends listed in each month, how many are still listed after every later month up to ``last_month``.
+
+    Columns: ``listed_month, month, listed, remaining``, months written as their
+    first day.  Takes the rows of :func:`friendship_periods` and counts each period once.  The periods are first counted
+    by the months of their start and end, so only those few counts are
+    spread over the months between.
+    """
+    last = F.lit(last_month).cast("date")
+    counts = (periods.groupBy(_month("listed_from").alias("listed_month"), _month("listed_until").alias("end_month"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    months = F.sequence("listed_month", F.greatest("listed_month", last), F.expr("interval 1 month"))
+    stays = F.col("end_month").isNull() | (F.col("month") < F.col("end_month"))
+    return (counts.select("*", F.explode(months).alias("month")).where(F.col("month") <= last)
+            .groupBy("listed_month", "month")
+            .agg(F.sum("n").alias("listed"), F.sum(F.when(stays, F.col("n")).otherwise(0)).alias("remaining")))

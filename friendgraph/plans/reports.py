@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph import schemas
-from friendgraph.operators import (chains, cores, graph, history, influence, labels, mutual, profiles, ranking,
+from friendgraph.operators import (chains, cores, graph, history, influence, labels, mutual, profiles, ranking, states,
                                    suggestions)
 from friendgraph.session import new_folder
 from friendgraph.sources.buckets import BucketTable
@@ -27,6 +27,8 @@ from friendgraph.sources.tables import load_table, publish
 
 # Reference date of the reports' ages.
 REPORT_DATE = "2025-02-28"
+# Last month of the retention report.
+LAST_MONTH = dt.date(2025, 12, 1)
 # Length of the top-k rankings.
 TOP_K = 10
 # The site's welcome account, friends with most members.
@@ -112,6 +114,17 @@ def shared_friend_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.shared_friend_periods(friendship_periods(spark, data_dir))
 
 
+def friendship_retention(spark: SparkSession, data_dir: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """How long friendships last: of each month's new listings, those still there after every later month."""
+    removals = load_table(spark, data_dir, "friend_removals")
+    return history.friendship_retention(history.friendship_periods(links(spark, data_dir), removals), last_month)
+
+
+def state_connectedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the members of every two states are connected, for regional campaigns."""
+    return states.state_connectedness(friend_pairs(spark, data_dir), current(spark, data_dir, "state"))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user sits in the graph's core, to tell well-knit members from loosely attached accounts."""
     return cores.core_numbers(edges(spark, data_dir))

@@ -289,3 +289,31 @@ shared AS (
 )
 SELECT * FROM shared WHERE shared_until IS NULL OR shared_from < shared_until
 """
+
+FRIENDSHIP_RETENTION_SQL = f"""
+WITH p AS ({FRIENDSHIP_PERIODS_SQL}),
+months AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+)
+SELECT CAST(date_trunc('month', listed_from) AS DATE) AS listed_month, month, count(*) AS listed,
+       count(*) FILTER (WHERE listed_until IS NULL OR listed_until >= month + INTERVAL 1 MONTH) AS remaining
+FROM p JOIN months ON month >= date_trunc('month', listed_from)
+GROUP BY 1, 2
+"""
+
+STATE_CONNECTEDNESS_SQL = f"""
+WITH located AS (
+  SELECT user_id, lower(trim(state)) AS state FROM ({CURRENT_PROFILES_SQL}) WHERE trim(state) <> ''
+),
+sizes AS (SELECT state, count(*) AS n FROM located GROUP BY state),
+counts AS (
+  SELECT least(a.state, b.state) AS state_a, greatest(a.state, b.state) AS state_b, count(*) AS friendships
+  FROM ({FRIEND_PAIRS_SQL}) p
+  JOIN located a ON a.user_id = p.user_a
+  JOIN located b ON b.user_id = p.user_b
+  GROUP BY 1, 2
+)
+SELECT state_a, state_b, friendships,
+       friendships / CASE WHEN state_a = state_b THEN a.n * (a.n - 1) / 2.0 ELSE CAST(a.n * b.n AS DOUBLE) END AS connectedness
+FROM counts JOIN sizes a ON a.state = state_a JOIN sizes b ON b.state = state_b
+"""

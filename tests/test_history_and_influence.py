@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from friendgraph import schemas
-from friendgraph.operators import history, influence
+from friendgraph.operators import history, influence, states
 from friendgraph.plans import reports, text_jobs
 from tests.conftest import rows_of_spark, scale_dir
 
@@ -58,6 +58,24 @@ def test_periods_of_a_friend_list(spark):
     assert found == {(1, 2, day[1], day[3]), (1, 2, day[5], None), (1, 4, day[3], None)}
 
 
+def test_retention_counts_friends_left_after_each_month(spark):
+    def at(month, day=1):
+        return dt.datetime(2024, month, day)
+
+    periods = [(1, 2, at(1, 5), at(1, 9)), (1, 3, at(1, 31), at(3)), (2, 1, at(1), None), (1, 2, at(3, 2), at(5)), (3, 1, at(4), None)]
+    table = spark.createDataFrame(periods, "user_id long, friend_id long, listed_from timestamp, listed_until timestamp")
+    found = {tuple(r) for r in history.friendship_retention(table, dt.date(2024, 3, 1)).collect()}
+    january, february, march = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    assert found == {(january, january, 3, 2), (january, february, 3, 2), (january, march, 3, 1), (march, march, 1, 1)}
+
+
+def test_states_are_compared_by_possible_friendships(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 5), (3, 6)], "user_a long, user_b long")
+    people = [(1, "TX"), (2, " tx "), (3, "Ohio"), (4, None), (5, " "), (7, "tx"), (8, "Ohio")]
+    found = states.state_connectedness(pairs, spark.createDataFrame(people, "user_id long, state string"))
+    assert {tuple(r) for r in found.collect()} == {("tx", "tx", 1, 1 / 3), ("ohio", "tx", 1, 1 / 6)}
+
+
 def test_text_jobs_run_on_an_export(spark, scratch_dir):
     output = f"{scratch_dir}/export"
     text_jobs.text_inputs_export_job(spark, scale_dir("sf0.001"), output)

@@ -16,6 +16,8 @@ CASES = [
     ("reciprocity_by_channel", reports.reciprocity_by_channel, reports_sql.RECIPROCITY_BY_CHANNEL_SQL),
     ("friendship_periods", reports.friendship_periods, reports_sql.FRIENDSHIP_PERIODS_SQL),
     ("shared_friend_periods", reports.shared_friend_periods, reports_sql.SHARED_FRIEND_PERIODS_SQL),
+    ("friendship_retention", reports.friendship_retention, reports_sql.FRIENDSHIP_RETENTION_SQL),
+    ("state_connectedness", reports.state_connectedness, reports_sql.STATE_CONNECTEDNESS_SQL),
     ("mutual_friends", reports.mutual_friends, reports_sql.MUTUAL_FRIENDS_SQL),
     ("mutual_friend_counts", reports.mutual_friend_counts, reports_sql.MUTUAL_FRIEND_COUNTS_SQL),
     ("top_mutual_pairs", reports.top_mutual_pairs, reports_sql.TOP_MUTUAL_PAIRS_SQL),
