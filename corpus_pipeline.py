@@ -32,6 +32,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     dropped = settled(groups.where("component_id != doc_id").select("doc_id").distinct())
     kept = docs.join(dropped, "doc_id", "left_anti")
     repeated = settled(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():
+        return kept.select(docs.columns)  # no second shuffle of all texts
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
