@@ -30,6 +30,7 @@ from base64 import b32encode
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -138,13 +139,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, package_by
         store.create_dir(root)
         for first in rows:
             name = f"pages-{uuid.uuid4().hex}.wacz"
-
-            def records(first=first):
-                yield first
-                yield from rows
-
             with store.open_output_stream(f"{root}/{name}") as out:
-                count = write_package(out, records(), package_bytes)
+                # A generator around the rows would close them when a full package leaves it unfinished.
+                count = write_package(out, chain([first], rows), package_bytes)
             yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([count], pa.int64())], names=["path", "records"])
 
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))

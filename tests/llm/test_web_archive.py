@@ -35,6 +35,15 @@ def test_pages_come_back_and_copies_refer_to_the_largest_id(spark, scratch_dir):
     assert by_id["4"].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # SHA-1 of nothing
 
 
+def test_pages_after_a_full_package_go_to_the_next(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(50)], "page_id long, url string, html string")
+    packages = web_archive.write_archives(pages.coalesce(1), scratch_dir, package_bytes=2_000).collect()
+    assert len(packages) > 2 and max(p.records for p in packages) > 1
+    assert sum(p.records for p in packages) == 50
+    found = web_archive.read_archives(web_archive.find_packages(spark, scratch_dir)).collect()
+    assert sorted(int(r.record_id) for r in found) == list(range(50))
+
+
 def test_short_payloads_are_stored_again(spark, scratch_dir):
     _, found = rows_of(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abcd"), (4, "u", "abcd")], scratch_dir, min_bytes=3)
     assert {r.record_id: r.refers_to for r in found} == {"1": None, "2": None, "3": "4", "4": None}
