@@ -11,39 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.graph import out_degrees
-from friendgraph.operators.skew import split_lookup_join
-from friendgraph.session import work_dir
+from friendgraph.operators.rounds import stored_lists
 
 # Part of a score that is passed on, and the greatest relative error of a score.
 DAMPING = 0.85
 ACCURACY = 0.001
+# Rounds after which the scores are compared with those of the round before.
+COMPARED = 3
 
 
 def influence_scores(edges: DataFrame, damping: float = DAMPING, accuracy: float = ACCURACY) -> DataFrame:
     """``user_id, score`` of every user who lists or is listed; the scores sum to one.
 
-    What users without friends pass on reaches everybody alike, so it only
-    scales the scores.  It is left out of the rounds, and the totals are scaled
-    to a sum of one at the end.  Each round passes on what the last one
-    brought, until that is too little to matter for any user.  A round shuffles
-    one row per edge, summed on the map side, and is checkpointed; a hub's own
-    list is split by adaptive execution.  No edges give an empty result.
+    Each round gives every user what the last scores of their listers pass on.  What is
+    missing from a total of one belongs to users who list nobody and is divided
+    evenly.  Scores start equal and sum to one in every round, so only their
+    distribution has to settle.  A round shuffles one row per edge, summed on the
+    map side; the lists stay where they are.  No edges give an empty result.
     """
-    work_dir(edges.sparkSession)
-    listed = split_lookup_join(edges, out_degrees(edges), "user_id").checkpoint()
-    users = listed.select("user_id").union(listed.select("friend_id")).distinct()
-    state = users.select("user_id", F.lit(1.0).alias("gain"), F.lit(1.0).alias("total")).checkpoint()
-    # Gains shrink by the damping at least, so all later ones add up to damping / (1 - damping) of the last.
-    enough = accuracy / 2 * (1 - damping) / damping
-    while True:
-        passed_on = split_lookup_join(listed, state.select("user_id", "gain"), "user_id").select(
-            F.col("friend_id").alias("user_id"), (damping * F.col("gain") / F.col("degree")).alias("gain"),
-            F.lit(0.0).alias("total"))
-        state = (state.select("user_id", F.lit(0.0).alias("gain"), "total").union(passed_on)
-                 .groupBy("user_id")
-                 .agg(F.sum("gain").alias("gain"), (F.sum("total") + F.sum("gain")).alias("total"))
-                 .checkpoint())
-        whole = state.agg(F.sum("total").alias("total"), F.max(F.col("gain") / F.col("total")).alias("gain")).first()
-        if whole["gain"] is None or whole["gain"] <= enough:
-            return state.select("user_id", (F.col("total") / F.lit(whole["total"])).alias("score"))
+    with stored_lists(edges) as lists:
+        users = edges.select("user_id").union(edges.select("friend_id")).distinct().checkpoint()
+        count = users.count()
+        if not count:
+            return users.select("user_id", F.lit(0.0).alias("score"))
+        # Later changes shrink by the damping at least, so all of them add up to damping / (1 - damping) of the last.
+        enough = accuracy / 2 * (1 - damping) / damping
+        received, even, done, change = users.limit(0).withColumn("received", F.lit(0.0)), 1 / count, 0, None
+
+        def score(received: str, even: float):
+            return damping * F.coalesce(received, F.lit(0.0)) + F.lit(even)
+
+        while change is None or change > enough:
+            before, even_before = received, even
+            passed_on = lists.join(before, "left").select(
+                F.col("friend_id").alias("user_id"), (score("received", even) / F.col("degree")).alias("part"))
+            received = passed_on.groupBy("user_id").agg(F.sum("part").alias("received")).checkpoint()
+            even = (1 - damping * received.agg(F.sum("received")).first()[0]) / count
+            done += 1
+            if done % COMPARED == 0:
+                both = received.join(before.withColumnRenamed("received", "before"), "user_id", "left")
+                now = score("received", even)
+                change = max(abs(1 - even_before / even),
+                             both.agg(F.max(F.abs(now - score("before", even_before)) / now)).first()[0])
+        return users.join(received, "user_id", "left").select("user_id", score("received", even).alias("score"))
