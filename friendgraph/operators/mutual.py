@@ -29,18 +29,15 @@ def _both_list(pairs: DataFrame) -> DataFrame:
 
 
 def _expand_smaller_side(edges: DataFrame, mutual: DataFrame) -> DataFrame:
-    """Candidate rows ``(user_a, user_b, via, other, friend_id)`` of mutual pairs.
+    """Candidate rows ``(via, other, friend_id)`` of mutual pairs.
 
     ``via`` is the endpoint with fewer friends (the smaller id on a tie) and
     ``friend_id`` runs over its edges.
     """
     via_first = F.col("degree_a") <= F.col("degree_b")
     oriented = mutual.select(
-        *PAIR,
         F.when(via_first, F.col("user_a")).otherwise(F.col("user_b")).alias("via"),
-        F.when(via_first, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
-        F.least("degree_a", "degree_b").alias("smaller_degree"),
-        F.greatest("degree_a", "degree_b").alias("larger_degree"))
+        F.when(via_first, F.col("user_b")).otherwise(F.col("user_a")).alias("other"))
     via_edges = edges.select(F.col("user_id").alias("via"), "friend_id")
     return (oriented.join(via_edges, "via")
             .where(F.col("friend_id") != F.col("other")))
@@ -64,7 +61,8 @@ def shared_friends(edges: DataFrame, pairs: DataFrame | None = None,
     if pairs is not None:
         mutual = mutual.join(pairs.select(*PAIR), PAIR, "left_semi")
     candidates = _expand_smaller_side(edges, mutual)
-    return _keep_listed_by_other(edges, candidates).select(*PAIR, "friend_id")
+    return _keep_listed_by_other(edges, candidates).select(
+        F.least("via", "other").alias("user_a"), F.greatest("via", "other").alias("user_b"), "friend_id")
 
 
 def _with_every_pair(pairs: DataFrame, shared: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ SPREAD = "_spread"
 def split_lookup_join(big: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """``big.join(lookup, key, how)`` with hot keys of ``big`` left to adaptive execution to split.
 
-    Rows and columns are those of the ordinary join; a null key matches nothing.
+    Rows and columns are those of the ordinary join; a null key matches nothing.  One byte of the hash is
+    enough, as it only adds a key; a whole hash would be a large part of what is shuffled.
     """
     keys = [key] if isinstance(key, str) else key
-    spread = F.xxhash64(*keys)
+    spread = F.pmod(F.xxhash64(*keys), F.lit(128)).cast("byte")
     return (big.withColumn(SPREAD, spread)
             .join(lookup.withColumn(SPREAD, spread), [*keys, SPREAD], how)
             .drop(SPREAD))
