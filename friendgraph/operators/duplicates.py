@@ -2,10 +2,13 @@
 
 Two texts are alike if a few edits turn one into the other.  A text cut into one
 part more than there are edits keeps at least one part unchanged, shifted by no more
-places than there are edits (Li et al., 2011).  So each text is looked up by its parts
-among the stretches of texts of similar length, and only accounts that share a
-part are compared.  Many accounts with one birth date are thus told apart by their
-texts and never compared all with all.
+places than there are edits before it, nor than there are edits after it (Li et al.,
+2011).  So each text is looked up by its parts among the stretches of texts of similar
+length, and only accounts that share a part are compared.  Many accounts with one birth
+date are thus told apart by their texts and never compared all with all.
+
+The texts travel with their parts and are compared where they meet, so what is shuffled
+grows with the accounts, not with the pairs that share a birth date and a common street.
 """
 
 from __future__ import annotations
@@ -42,18 +45,20 @@ def similar_accounts(accounts: DataFrame, edits: int = 2) -> DataFrame:
 
     def keyed(rows: DataFrame, name: str, at: Column) -> DataFrame:
         stretch = F.substring("text", at + 1, end - begin)
-        return rows.select(F.col("account").alias(name), F.xxhash64("birth_date", "length", "part", stretch).alias("key")).distinct()
+        return rows.select(F.xxhash64("birth_date", "length", "part", stretch).alias("key"), "birth_date",
+                           F.col("account").alias(name), F.col("text").alias(f"{name}_text"))
 
+    # Some unchanged part has as many edits before it as there are parts before it, and the other edits after it.
+    before, after, longer_by = F.col("part"), edits - F.col("part"), F.col("size") - F.col("length")
+    shifts = F.sequence(F.greatest(-before, longer_by - after), F.least(before, longer_by + after))
     cut = keyed(accounts.select("*", F.col("size").alias("length"), part.alias("part")), "shorter", begin)
     nearby = (accounts.select("*", F.explode(F.sequence(F.greatest(F.col("size") - edits, F.lit(0)), "size")).alias("length"))
               .select("*", part.alias("part"))
-              .select("*", F.explode(F.sequence(F.lit(-edits), F.lit(edits))).alias("shift"))
+              .select("*", F.explode(shifts).alias("shift"))
               .where((begin + F.col("shift") >= 0) & (end + F.col("shift") <= F.col("size"))))
-    pairs = (cut.join(keyed(nearby, "longer", begin + F.col("shift")), "key").where("shorter != longer")
-             .select(F.least("shorter", "longer").alias("account_a"), F.greatest("shorter", "longer").alias("account_b"))
-             .distinct())
-    for side in "ab":
-        pairs = pairs.join(accounts.select(F.col("account").alias(f"account_{side}"), F.col("text").alias(f"text_{side}"),
-                                           F.col("birth_date").alias(f"born_{side}")), f"account_{side}")
-    return (pairs.where("born_a = born_b").withColumn("edits", F.levenshtein("text_a", "text_b", edits))
-            .where("edits >= 0").select("account_a", "account_b", "edits"))
+    once = (F.length("shorter_text") < F.length("longer_text")) | (F.col("shorter") < F.col("longer"))
+    return (cut.join(keyed(nearby, "longer", begin + F.col("shift")), ["key", "birth_date"])
+            .where(once & (F.col("shorter") != F.col("longer")))
+            .select(F.least("shorter", "longer").alias("account_a"), F.greatest("shorter", "longer").alias("account_b"),
+                    F.levenshtein("shorter_text", "longer_text", edits).alias("edits"))
+            .where("edits >= 0").distinct())

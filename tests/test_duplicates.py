@@ -44,3 +44,16 @@ def test_texts_of_accounts(spark):
                                    "user_id long, first_name string, address string, birth_date string")
     found = duplicates.account_texts(people.withColumn("birth_date", F.to_date("birth_date"))).collect()
     assert [(r.account, r.text) for r in found] == [("7", "ada 1 ash st")]
+
+
+def test_only_accounts_are_shuffled_and_not_the_pairs_to_compare(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    day = dt.date(1990, 1, 1)
+    accounts = plain.createDataFrame([(f"{i}", day, f"{i * 7919} long common street") for i in range(40)],
+                                     "account string, birth_date date, text string")
+    found = duplicates.similar_accounts(accounts)
+    assert 0 < found.count() < 780
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # both sides of the join, and the pairs that match
