@@ -24,13 +24,13 @@ PIECE = 10_000
 
 
 class FriendLists:
-    """Stored listings ``user_id, friend_id``, with the ``degree`` of ``user_id``."""
+    """Stored listings ``user_id, friend_id``, with the ``degree`` of ``user_id`` and what else the edges tell."""
 
     def __init__(self, listings: DataFrame, long_lists: DataFrame):
-        self._listings, self._long_lists = listings, long_lists
+        self._listings, self._long_lists, self.spark = listings, long_lists, listings.sparkSession
 
     def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
-        """The listings with the columns of ``values``, one row per ``user_id``; only ``values`` are shuffled."""
+        """The listings with the columns of ``values``, matched by ``user_id``; only ``values`` are shuffled."""
         pieces = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
         dealt = values.join(F.broadcast(self._long_lists), "user_id", "left").withColumn("piece", pieces).drop("pieces")
         return self._listings.join(dealt, ["user_id", "piece"], how).drop("piece")
@@ -48,7 +48,7 @@ def stored_lists(edges: DataFrame, piece: int = PIECE) -> Iterator[FriendLists]:
     degrees = out_degrees(edges).withColumn("pieces", F.ceil(F.col("degree") / piece).cast("int")).checkpoint()
     key = ["user_id", "piece"]
     listings = (split_lookup_join(edges, degrees, "user_id")
-                .select("user_id", F.pmod(F.xxhash64("friend_id"), "pieces").cast("int").alias("piece"), "friend_id", "degree"))
+                .withColumn("piece", F.pmod(F.xxhash64("friend_id"), "pieces").cast("int")).drop("pieces"))
     (listings.repartition(buckets, *key).write.bucketBy(buckets, *key).option("path", folder).format("parquet")
      .saveAsTable(name))
     try:

@@ -56,6 +56,14 @@ def test_chains_are_shortest_and_avoid_skipped_users(spark):
         assert not r.chain or ((r.chain[0], r.chain[-1]) == (r.user_a, r.user_b) and HUB not in r.chain[1:-1])
 
 
+def test_chains_through_landmarks_are_shortest_too(spark, monkeypatch):
+    monkeypatch.setattr(chains, "MANY_FRIENDS", 10)
+    closed, search = [], chains._meeting
+    monkeypatch.setattr(chains, "_meeting", lambda *given: closed.extend(given[-1]) or search(*given))
+    test_chains_are_shortest_and_avoid_skipped_users(spark)
+    assert len(closed) > 10  # the friends of landmarks are not followed for each pair
+
+
 def test_core_numbers_match_peeling(spark):
     edges = made_up_edges()
     friends = {u: {b for a, b in edges if a == u and (b, a) in edges} for e in edges for u in e}
