@@ -6,6 +6,8 @@ A-Z lower-cased) and hashed; a key of at least ``min_chars`` characters held
 by at least ``min_docs`` documents stays only in the smallest ``doc_id``.
 
 Only hashes and positions are shuffled by key, and the texts once by document.
+Lines are cut by Spark's own functions, so no second copy of the texts goes to
+Python while they are joined and written.
 The count of documents per key is combined before the shuffle, and the keys
 that repeat are written to the checkpoint folder before they are joined back,
 so a line that a third of all documents hold does not end up in one task.
@@ -16,17 +18,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from friendgraph.llm.spread import read_table, settled
 
 BLANKS = "\t\n\x0b\x0c\r "
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 LAST_ID = 2**63 - 1
+# Documents whose lines a task holds at a time.
+DOCS_AT_ONCE = 1_000
 
 
 def line_keys(text: str | None, min_chars: int) -> Iterator[tuple[int, bytes]]:
@@ -39,7 +41,7 @@ def line_keys(text: str | None, min_chars: int) -> Iterator[tuple[int, bytes]]:
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             doc, version, at, key = [], [], [], []
             for d, v, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 for position, digest in line_keys(text, min_chars):
@@ -55,15 +57,17 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
         explode, "__doc long, __version long, at int, key binary")
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
-    def kept(t: str, gone) -> str:
-        if gone is None or not len(gone):
-            return t
-        out = set(gone)
-        return "\n".join(line for at, line in enumerate(t.split("\n")) if at not in out)
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines at the positions ``dropped``: the stretches between them, joined."""
+    dropped = F.array_sort(dropped)
 
-    return pd.Series([kept(t, gone) for t, gone in zip(text, dropped, strict=True)], dtype=object)
+    def kept(lines: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(dropped, lambda at: at + 1))
+        ends = F.concat(dropped, F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))), "\n")
+
+    # As the argument of a function the text is split once, not once for each stretch.
+    return F.transform(F.array(F.split(text, "\n", -1)), kept)[0]
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
@@ -92,7 +96,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
                .groupBy("__doc", "__version").agg(F.collect_set("at").alias("__dropped")))
     n_lines = F.size(F.split("__text", "\n", -1)).cast("long")
     return (docs.join(dropped, ["__doc", "__version"], "left")
-            .withColumns({"text": _without("__text", "__dropped"), "n_lines": n_lines,
+            .withColumns({"text": F.coalesce(_without(F.col("__text"), F.col("__dropped")), "__text"), "n_lines": n_lines,
                           "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("long")})
             .drop("__doc", "__version", "__text", "__dropped"))
 

@@ -43,6 +43,14 @@ def test_shared_lines_stay_in_the_first_document(odd):
     assert line_dedup.drop_shared_lines(odd, min_docs=3).agg(F.sum("n_dropped")).first()[0] == 0
 
 
+def test_lines_are_cut_without_a_copy_of_the_texts_in_python(spark):
+    lines = [f"line number {i}" for i in range(20_000)]
+    texts = ["\n".join(lines[::2]), "\n".join(lines) + "\n\n", lines[0], None]
+    found = line_dedup.drop_shared_lines(documents(spark, texts))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [texts[0], "\n".join(lines[1::2]) + "\n\n", "", ""]
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_documents_are_grouped(odd):
     got = sorted((tuple(r) for r in ngram_join.join_similar(odd).collect()), key=repr)
     assert [x for x in got if x[0] in (0, 1, 2)] == [(0, 0, 0), (1, 0, 1), (2, 0, 2)]
