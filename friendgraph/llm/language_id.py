@@ -227,7 +227,8 @@ def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("__found", label(F.col("text")))
+    # Spark repeats a deterministic function in each filter on its result, which would label every text once more.
+    found = docs.drop("lang_pred", "score").withColumn("__found", label.asNondeterministic()(F.col("text")))
     return found.select("*", "__found.lang_pred", "__found.score").drop("__found")
 
 
